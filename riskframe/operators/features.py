@@ -33,3 +33,16 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Keep numeric columns other than ids and targets, values unchanged."""
     return df.select(*numeric_columns(df, exclude))
+
+
+def feature_table(tx: DataFrame, time_col: str = "TransactionStartTime", key: str = "CustomerId",
+                  split_rows: int | None = None) -> DataFrame:
+    """The enriched feature table: every row kept, the event time parsed in
+    place, its date parts appended, and the customer's aggregates attached
+    (null for a null customer). NaN amounts become null."""
+    from riskframe.functions.columns import nan_to_null, parse_event_time
+    from riskframe.operators.customer import enrich_transactions
+
+    parsed = tx.withColumns({time_col: parse_event_time(F.col(time_col)), "Amount": nan_to_null(F.col("Amount"))})
+    with_parts = date_parts(parsed, time_col)
+    return enrich_transactions(with_parts, key, "Amount", split_rows=split_rows)
