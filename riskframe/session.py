@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -62,14 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for a job's output tables, under ``riskframe.work.dir`` when set,
-    else beside the checkpoints. The same name in the same application gives the
-    same folder, so a rerun replaces the previous run's output."""
+    else beside the checkpoints. The same name (and source folder, when given)
+    in the same application gives the same folder, so a rerun replaces the
+    previous run's output and a restarted stream finds its checkpoint."""
     root = spark.conf.get("riskframe.work.dir", None)
     if not root:
         root = ensure_checkpoint_dir(spark).rstrip("/") + "/riskframe-work"
     app = spark.sparkContext.applicationId
+    if source is not None:
+        name = f"{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     path = f"{root.rstrip('/')}/{app}/{name}"
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
