@@ -31,7 +31,7 @@ def spending_aggregates(amount: str = "Amount") -> list[Column]:
     a = money(F.col(amount))
     x = nan_to_null(F.col(amount))
     return [F.coalesce(F.sum(a), F.lit(0)).cast("double").alias("total_transaction_amount"),
-            F.avg(a).cast("double").alias("avg_transaction_amount"),
+            F.try_divide(F.sum(a).cast("double"), F.count(x)).alias("avg_transaction_amount"),
             F.count(F.lit(1)).alias("transaction_count"),
             F.coalesce(F.stddev_samp(x), F.lit(0.0)).alias("std_transaction_amount")]
 
