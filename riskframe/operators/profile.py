@@ -348,3 +348,69 @@ def corr_spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _long_report(df: DataFrame, section: str, id_col: str, metrics: Sequence[str]) -> DataFrame:
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return df.select(F.lit(section).alias("section"), F.col(id_col).alias("column_name"), F.inline(rows))
+
+
+def eda_report(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """One long table (section, column_name, metric, value) of the profile:
+    overview, missing values, summary statistics and outliers of the numeric
+    columns, category metrics, and the Pearson correlation of the first two
+    numeric columns. Quartiles are computed once for summary and outliers."""
+    overview = data_overview(df)
+    missing = missing_values(df)
+    long_df = measures_long(df, numeric)
+    stats = moments(long_df)
+    q = quartiles(long_df)
+    fences = _fences(q)
+    outside = _outside(long_df, fences)
+    summary = _names(df, numeric).join(stats, "column_name", "left").join(q, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75",
+        "max", "skew", "kurtosis")
+    outliers = fences.join(outside, "column_name", "right").select(
+        "column_name", "lower_bound", "upper_bound", "outlier_count",
+        (F.col("outlier_count") / F.col("_rows")).alias("outlier_pct"))
+    parts = [
+        _long_report(overview, "overview", "column_name", ["non_null"]),
+        overview.agg(F.max("rows").alias("rows"), F.count(F.lit(1)).alias("columns")).select(
+            F.lit("*").alias("column_name"), "rows", "columns").transform(
+            lambda t: _long_report(t, "overview", "column_name", ["rows", "columns"])),
+        _long_report(missing, "missing", "column_name", ["missing_count", "missing_pct"]),
+        _long_report(summary, "summary", "column_name",
+                     ["count", "mean", "std", "min", "q25", "q50", "q75", "max", "skew", "kurtosis"]),
+        _long_report(outliers, "outliers", "column_name",
+                     ["lower_bound", "upper_bound", "outlier_count", "outlier_pct"]),
+        _long_report(categorical_metrics(df, categorical), "categories", "column_name",
+                     ["num_categories", "top_category_pct", "entropy"]),
+    ]
+    if len(numeric) >= 2:
+        a, b = numeric[0], numeric[1]
+        pair = corr_pearson(df, [a, b]).where((F.col("col_a") == a) & (F.col("col_b") == b))
+        parts.append(pair.select(F.lit("correlation").alias("section"), F.lit(f"{a},{b}").alias("column_name"),
+                                 F.lit("pearson").alias("metric"), F.col("corr").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def corr_kendall(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Kendall tau-b matrix in long form; each pair uses rows where both are
+    present. Off-diagonal cells come from the exact distributed tau-b."""
+    from riskframe.operators.kendall import kendall_tau_b
+
+    cols = list(columns)
+    wide = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    parts = [corr_pearson(df, cols).where(F.col("col_a") == F.col("col_b"))]
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            tau = kendall_tau_b(wide, a, b).select(F.col("tau_b").alias("corr"))
+            parts.append(tau.select(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), "corr"))
+            parts.append(tau.select(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), "corr"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -119,3 +119,16 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows in (TransactionId, ingested_at) order; a top-k, not a sort."""
     return _tx(spark, data_dir).orderBy(F.col("TransactionId").asc(), F.col("ingested_at").asc()).limit(5)
+
+
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the raw feed as one long table, also written as a table."""
+    from riskframe.session import work_dir
+    report = prof.eda_report(_tx(spark, data_dir), NUMERIC_MEASURES, PROFILE_CATEGORICALS)
+    path = work_dir(spark, "eda_report", source=data_dir)
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def corr_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.corr_kendall(_tx(spark, data_dir), NUMERIC_MEASURES)
