@@ -9,8 +9,9 @@ With S = C - D = sum over unordered row pairs of sign(da) * sign(db):
    (``applyInPandas``), S = n0 - n1 - n2 + n3 - 2 * (weighted inversions).
 4. Pairs in different chunks have sign(da) = sign(chunk difference). Points
    are range-partitioned on b; inside each partition Knight's algorithm on
-   (b, chunk) counts its pairs; pairs across b-partitions follow from the small
-   table of weights per (partition, chunk) by prefix sums.
+   (b, chunk) counts its pairs; pairs across b-partitions are Knight's S of
+   the small table of weights per (partition, chunk), whose size is bounded by
+   partitions x chunks.
 
 T_a, T_b (tied pairs) and n0 come from plain aggregates. Per-task memory is
 bounded by ``chunk_points`` and the range-partition size, plus the number of
@@ -25,7 +26,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,20 +128,21 @@ def kendall_tau_b(df: DataFrame, a: str, b: str, chunk_points: int = 500_000,
     cells = (located.select("b", "chunk", "w").repartitionByRange(k, "b").sortWithinPartitions("b")
              .mapInPandas(by_b, cells_schema)).checkpoint(eager=True)
     dec = "decimal(38,0)"
-    earlier = Window.partitionBy("chunk").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    inc = cells.withColumn("i", F.coalesce(F.sum("m").over(earlier), F.lit(0)))
-    lower = Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("part")
-    terms = inc.select("m", "s", F.coalesce(F.sum("i").over(lower), F.lit(0)).alias("l"), "i",
-                       F.sum("i").over(whole).alias("t"))
-    s_cross = terms.agg((F.sum(F.col("m").cast(dec) * (2 * F.col("l") + F.col("i") - F.col("t")).cast(dec))
-                         + F.sum("s")).alias("s"))
 
+    def across(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Pairs from different b-partitions: every b of an earlier partition is
+        # smaller, so this is S over the cells with (partition, chunk) as the
+        # two coordinates; pairs inside one partition are tied in it and add 0.
+        s_cells = knight_s(pdf["part"].to_numpy(), pdf["chunk"].to_numpy(), pdf["m"].to_numpy())
+        return pd.DataFrame({"s": [Decimal(s_cells)]})
+
+    s_local = cells.agg(F.sum("s").alias("s"))
+    s_cells = cells.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(across, _S_SCHEMA)
     n = points.agg(F.sum("w")).collect()[0][0] or 0
     t_a = per_a.agg(F.sum(F.col("wa").cast(dec) * (F.col("wa") - 1) / 2)).collect()[0][0] or 0
     t_b = points.groupBy("b").agg(F.sum("w").alias("wb")).agg(
         F.sum(F.col("wb").cast(dec) * (F.col("wb") - 1) / 2)).collect()[0][0] or 0
-    total_s = int(s_within.collect()[0][0] or 0) + int(s_cross.collect()[0][0] or 0)
+    total_s = sum(int(part.collect()[0][0] or 0) if part.take(1) else 0 for part in (s_within, s_local, s_cells))
     n0 = n * (n - 1) // 2
     denom = math.sqrt(float(n0 - int(t_a)) * float(n0 - int(t_b)))
     tau = total_s / denom if n >= 2 and denom > 0 else None
