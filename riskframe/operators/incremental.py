@@ -20,7 +20,6 @@ but before committing is redone rather than counted twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +37,6 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, key: str, version:
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("CustomerId", T.LongType()), T.StructField("rows", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("total", T.DecimalType(38, 10)),
-    T.StructField("mean", T.DoubleType()), T.StructField("m2", T.DoubleType()),
-    T.StructField("last_batch_id", T.LongType())])
-
-
 def batch_partials(tx: DataFrame, key: str = "CustomerId", amount: str = "Amount",
                    batch_col: str = "BatchId") -> DataFrame:
     """Mergeable per-customer partial aggregates of a set of rows."""
@@ -116,12 +108,3 @@ class CommitLog:
 def new_version() -> str:
     return uuid.uuid4().hex[:16]
 
-
-def batch_ranges(bounds: Sequence[int], lo: int, hi: int) -> list[tuple[int, int]]:
-    """Split the batch ids lo..hi at the given upper bounds into consecutive ranges."""
-    cuts = sorted({b for b in bounds if lo <= b < hi}) + [hi]
-    out, start = [], lo
-    for c in cuts:
-        out.append((start, c))
-        start = c + 1
-    return out

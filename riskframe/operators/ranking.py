@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,12 +52,14 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
             if pdf.empty:
                 continue
             if group_cols:
-                keys = list(pdf[group_cols].itertuples(index=False, name=None))
                 cs = pdf.groupby(group_cols, sort=False, dropna=False)[sum_cols].cumsum()
                 if carry_key is not None:
-                    first_group = [k == carry_key for k in keys]
+                    # Rows are sorted by group, so the group continuing from the
+                    # previous batch is a prefix of this one.
+                    first_group = np.logical_and.reduce(
+                        [pdf[c].to_numpy() == k for c, k in zip(group_cols, carry_key)])
                     cs.loc[first_group, sum_cols] = cs.loc[first_group, sum_cols] + carry
-                carry_key = keys[-1]
+                carry_key = tuple(pdf[group_cols].iloc[-1])
             else:
                 cs = pdf[sum_cols].cumsum()
                 if carry is not None:
@@ -141,8 +143,3 @@ def quantile_columns(quantiles: DataFrame, probs_to_names: dict[float, str],
             for p, name in probs_to_names.items()]
     return quantiles.groupBy(group_col).agg(*aggs)
 
-
-def to_pandas_small(df: DataFrame) -> pd.DataFrame:
-    """Collect a result whose size is bounded by construction (fitted
-    statistics, a few rows per group)."""
-    return df.toPandas()

@@ -78,11 +78,9 @@ def _classifier(family: str, params: dict, n_rows: int, seed: int, tol: float =
 
 def model_pipeline(family: str, params: dict, features: Sequence[str], n_rows: int, seed: int = 42,
                    tol: float = 1e-9) -> Pipeline:
-    return Pipeline(stages=[
-        MedianImputer(list(features)),
-        PopulationScaler(list(features)),
-        VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep"),
-        _classifier(family, params, n_rows, seed, tol)])
+    return Pipeline(stages=[MedianImputer(list(features)), PopulationScaler(list(features)),
+                            VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep"),
+                            _classifier(family, params, n_rows, seed, tol)])
 
 
 def probability(scored: DataFrame, out: str = "probability") -> DataFrame:
@@ -108,13 +106,7 @@ def gbt_prefix_scores(model: PipelineModel, df: DataFrame, rounds: int, out: str
     """Raw boosting margin of the first ``rounds`` trees (ordering equals the
     probability's, which is all AUC needs)."""
     prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
-    gbt = model.stages[-1]
-    trees, weights = gbt.trees[:rounds], gbt.treeWeights[:rounds]
-    margin = F.lit(0.0)
-    for i, (tree, w) in enumerate(zip(trees, weights)):
-        prepared = tree.setFeaturesCol("_x").setPredictionCol(f"_t{i}").transform(prepared)
-        margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
-    return prepared.withColumn(out, margin)
+    return _prefix_margin(model.stages[-1], prepared, rounds, out)
 
 
 def metrics_row(scored: DataFrame, score: str = "probability") -> dict:
@@ -149,35 +141,68 @@ def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def grid_search(family: str, folded: DataFrame, features: Sequence[str], grid: Sequence[dict] | None = None,
-                k: int = 3, seed: int = 42) -> SearchResult:
-    """Mean exact AUC over k folds for each grid point; refit the best on all rows."""
-    grid = list(grid or GRIDS[family])
-    aucs = {params_json(p): [] for p in grid}
+def preprocessing(features: Sequence[str]) -> Pipeline:
+    """Median fill, population scaling and assembly into the ``_x`` vector."""
+    return Pipeline(stages=[MedianImputer(list(features)), PopulationScaler(list(features)),
+                            VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep")])
+
+
+def grid_search_all(families: Sequence[str], folded: DataFrame, features: Sequence[str],
+                    grids: dict | None = None, k: int = 3, seed: int = 42) -> dict[str, SearchResult]:
+    """Mean exact AUC over k folds for each family and grid point; the best
+    point of each family is refit on all rows. Preprocessing is fitted once
+    per fold (on that fold's training rows) and shared by every family and
+    grid point; the prepared fold tables are cached while they are used."""
+    grids = {f: list((grids or {}).get(f) or GRIDS[f]) for f in families}
+    aucs = {f: {params_json(p): [] for p in grids[f]} for f in families}
     for fold in range(k):
         train = folded.where(F.col("fold") != fold)
         test = folded.where(F.col("fold") == fold)
-        if family == "xgboost":
-            by_depth = {}
-            for p in grid:
-                by_depth.setdefault(p["max_depth"], []).append(p)
-            for depth, points in by_depth.items():
-                top = max(p["n_estimators"] for p in points)
-                model = fit(family, {"n_estimators": top, "max_depth": depth}, train, features, seed)
-                for p in points:
-                    scored = gbt_prefix_scores(model, test, p["n_estimators"])
-                    aucs[params_json(p)].append(exact_auc(scored, "margin"))
-        else:
-            for p in grid:
-                model = fit(family, p, train, features, seed, tol=CV_TOL)
-                aucs[params_json(p)].append(exact_auc(probability(model.transform(test)), "probability"))
-    rows = [(p, _mean(aucs[params_json(p)])) for p in grid]
-    best = max(rows, key=lambda r: (r[1] if r[1] is not None else float("-inf")))[0]
-    for p, v in rows:
-        if v == _mean(aucs[params_json(best)]):
-            best = p
-            break
-    return SearchResult(family, rows, best, fit(family, best, folded, features, seed))
+        prep = preprocessing(features).fit(train)
+        train_x = prep.transform(train).select("_x", LABEL).persist()
+        test_x = prep.transform(test).select("_x", LABEL).persist()
+        n = train_x.count()
+        try:
+            for family in families:
+                if family == "xgboost":
+                    by_depth: dict = {}
+                    for p in grids[family]:
+                        by_depth.setdefault(p["max_depth"], []).append(p)
+                    for depth, points in by_depth.items():
+                        top = max(p["n_estimators"] for p in points)
+                        clf = _classifier(family, {"n_estimators": top, "max_depth": depth}, n, seed).fit(train_x)
+                        for p in points:
+                            scored = _prefix_margin(clf, test_x, p["n_estimators"])
+                            aucs[family][params_json(p)].append(exact_auc(scored, "margin"))
+                else:
+                    for p in grids[family]:
+                        clf = _classifier(family, p, n, seed, CV_TOL).fit(train_x)
+                        scored = probability(clf.transform(test_x))
+                        aucs[family][params_json(p)].append(exact_auc(scored, "probability"))
+        finally:
+            train_x.unpersist()
+            test_x.unpersist()
+    results = {}
+    for family in families:
+        rows = [(p, _mean(aucs[family][params_json(p)])) for p in grids[family]]
+        best_auc = max((v for _, v in rows if v is not None), default=None)
+        best = next((p for p, v in rows if v == best_auc), rows[0][0])
+        results[family] = SearchResult(family, rows, best, fit(family, best, folded, features, seed))
+    return results
+
+
+def grid_search(family: str, folded: DataFrame, features: Sequence[str], grid: Sequence[dict] | None = None,
+                k: int = 3, seed: int = 42) -> SearchResult:
+    """Grid search of one family (see :func:`grid_search_all`)."""
+    return grid_search_all([family], folded, features, {family: grid} if grid else None, k, seed)[family]
+
+
+def _prefix_margin(gbt_model, prepared: DataFrame, rounds: int, out: str = "margin") -> DataFrame:
+    margin = F.lit(0.0)
+    for i, (tree, w) in enumerate(zip(gbt_model.trees[:rounds], gbt_model.treeWeights[:rounds])):
+        prepared = tree.setFeaturesCol("_x").setPredictionCol(f"_t{i}").transform(prepared)
+        margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
+    return prepared.withColumn(out, margin)
 
 
 def _mean(values):

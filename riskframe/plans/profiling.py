@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import parse_event_time, signed_log as slog
 from riskframe.operators import profile as prof
+from riskframe.operators.features import date_parts, select_numeric
+from riskframe.session import work_dir
 from riskframe.sources.tables import NUMERIC_MEASURES, PROFILE_CATEGORICALS, read_transactions
 
 VALUE_COUNT_COLUMNS = ["CurrencyCode", "CountryCode", "ProductCategory", "ChannelId", "ProviderId",
@@ -105,14 +107,12 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from riskframe.operators.features import date_parts
     tx = _tx(spark, data_dir).withColumn("_t", parse_event_time("TransactionStartTime"))
     return date_parts(tx, "_t").select("TransactionId", "ingested_at", "transaction_hour", "transaction_day",
                                        "transaction_month", "transaction_year")
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from riskframe.operators.features import select_numeric
     return select_numeric(_tx(spark, data_dir), exclude=["TransactionId", "BatchId", "CustomerId"])
 
 
@@ -123,7 +123,6 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the raw feed as one long table, also written as a table."""
-    from riskframe.session import work_dir
     report = prof.eda_report(_tx(spark, data_dir), NUMERIC_MEASURES, PROFILE_CATEGORICALS)
     path = work_dir(spark, "eda_report", source=data_dir)
     report.write.mode("overwrite").parquet(path)

@@ -71,12 +71,10 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     each family is refit on all rows and saved."""
     rows, features = training_rows(spark, data_dir)
     folded = tr.with_folds(rows, KEYS).checkpoint(eager=True)
-    results = []
-    for family in tr.FAMILIES:
-        res = tr.grid_search(family, folded, features)
+    results = tr.grid_search_all(tr.FAMILIES, folded, features)
+    for family, res in results.items():
         _save(res.model, spark, data_dir, f"grid_search/{family}")
-        results.append(res)
-    return _grid_rows(spark, results)
+    return _grid_rows(spark, list(results.values()))
 
 
 LEADERBOARD_COLUMNS = [("model_name", "string"), ("accuracy", "double"), ("precision", "double"),
@@ -118,7 +116,7 @@ def train_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = tr.with_split(rows, KEYS).checkpoint(eager=True)
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     folded = tr.with_folds(train.drop("split"), KEYS).checkpoint(eager=True)
-    tuned = {family: tr.grid_search(family, folded, features) for family in tr.FAMILIES}
+    tuned = tr.grid_search_all(tr.FAMILIES, folded, features)
     board, models = tr.leaderboard(tr.FAMILIES, train, features, tuned=tuned)
     holdout = {}
     for r in board:
