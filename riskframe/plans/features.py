@@ -69,9 +69,10 @@ def _features_output(model: PipelineModel, df: DataFrame) -> DataFrame:
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit median fill + scaling of the 8 numeric features and mode fill +
     one-hot of the 5 categoricals on the feature table, save the fitted
-    pipeline, load it back and apply it to every row."""
-    table = feature_table(read_transactions(spark, data_dir))
-    path = work_dir(spark, "preprocess") + "/model"
+    pipeline, load it back and apply it to every row. The feature table is
+    checkpointed once because each fitted stage reads it."""
+    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
+    path = work_dir(spark, "preprocess", source=data_dir) + "/model"
     preprocessing_pipeline(MODEL_NUMERIC, MODEL_CATEGORICALS).fit(table).write().overwrite().save(path)
     return _features_output(PipelineModel.load(path), table)
 
@@ -79,9 +80,9 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on rows that arrived before the cut-off, save, load and apply the
     same fitted state to the later arrivals."""
-    table = feature_table(read_transactions(spark, data_dir))
+    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
     cutoff = F.lit(SERVING_CUTOFF).cast("timestamp")
-    path = work_dir(spark, "preprocess_fit_apply") + "/model"
+    path = work_dir(spark, "preprocess_fit_apply", source=data_dir) + "/model"
     model = preprocessing_pipeline(MODEL_NUMERIC, MODEL_CATEGORICALS).fit(table.where(F.col("ingested_at") < cutoff))
     model.write().overwrite().save(path)
     return _features_output(PipelineModel.load(path), table.where(F.col("ingested_at") >= cutoff))
