@@ -21,17 +21,22 @@ distinct b values that share a single a value (those pairs are tied in a).
 from __future__ import annotations
 
 import math
+import sys
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators.ranking import running_totals
 
+# The pandas functions below run on executors; shipping this module's helpers
+# by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _pairs(w: np.ndarray) -> int:
     w = w.astype(object)
