@@ -4,6 +4,8 @@ another, as serving does."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from riskframe.operators.customer import AGGREGATE_COLUMNS
 
 KEYS = ["TransactionId", "ingested_at"]
 MODEL_NUMERIC = AGGREGATE_COLUMNS + DATE_PART_COLUMNS
-SERVING_CUTOFF = "2026-01-01 00:00:00"
+SERVING_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on rows that arrived before the cut-off, save, load and apply the
     same fitted state to the later arrivals."""
     table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
-    cutoff = F.lit(SERVING_CUTOFF).cast("timestamp")
+    cutoff = F.lit(SERVING_CUTOFF)
     path = work_dir(spark, "preprocess_fit_apply", source=data_dir) + "/model"
     model = preprocessing_pipeline(MODEL_NUMERIC, MODEL_CATEGORICALS).fit(table.where(F.col("ingested_at") < cutoff))
     model.write().overwrite().save(path)
