@@ -23,7 +23,9 @@ EXPORT_FIELDS = ["TransactionId", "CustomerId", "Amount", "Value", "TransactionS
 # Field text that means "missing" once surrounding white space is trimmed.
 MISSING_TOKENS = ["NA", "null", "None", "N/A", "NaN", "#N/A", "n/a", "<NA>", "-NaN", ""]
 
-_QUOTED = r'"([^"]|"")*"'
+# A double-quoted section with doubled quotes inside, written as an unrolled
+# loop with possessive quantifiers so long fields do not recurse per character.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _INTEGER = r"^[+-]?[0-9]+(\.0+)?$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
