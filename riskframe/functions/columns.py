@@ -23,27 +23,38 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters trimmed from the ends of text fields.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(c) -> Column:
     """Strip leading and trailing white space of any kind (space, tab, newline)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_event_time(c) -> Column:
     """Parse event-time text into TIMESTAMP_NTZ; anything else, including
-    impossible dates and clock times, gives null."""
-    s = trim_space(c)
+    impossible dates and clock times, gives null.
 
-    def part(i):
-        return F.regexp_extract(s, EVENT_TIME_PATTERN, i)
-
-    has_clock = part(4) != ""
-    hour = F.when(has_clock, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_clock, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_clock, F.concat(part(6), part(7)).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
-    valid = s.rlike(EVENT_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second < 60)
-    ts = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                                  hour, minute, second)
-    return F.when(valid, ts).cast("timestamp_ntz")
+    One pattern check validates the layout; the parts are then read at fixed
+    positions, so each row costs one regular-expression match."""
+    s = trim_space(c)
+    valid = s.rlike(EVENT_TIME_PATTERN)
+    has_clock = F.length(s) > 10
+
+    def num(pos, length):
+        return F.substring(s, pos, length).cast("int")
+
+    hour = F.when(has_clock, num(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_clock, num(15, 2)).otherwise(F.lit(0))
+    tail = F.substring(s, 20, 99)
+    fraction = F.when(tail.startswith("."), F.substring_index(F.substring_index(F.substring_index(
+        F.substring(tail, 2, 99), "Z", 1), "+", 1), "-", 1)).otherwise(F.lit(""))
+    second = F.when(has_clock, F.concat(F.substring(s, 18, 2), F.lit("."), fraction, F.lit("0"))
+                    .cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
+    ok = valid & (hour <= 23) & (minute <= 59) & (second < 60)
+    ts = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), hour, minute, second)
+    return F.when(ok, ts).cast("timestamp_ntz")
 
 
 def nan_to_null(c) -> Column:

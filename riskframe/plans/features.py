@@ -51,7 +51,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab_schema = T.StructType([T.StructField("column_name", T.StringType()),
                                  T.StructField("value", T.StringType()), T.StructField("indicator", T.StringType())])
     vocab = spark.createDataFrame([(c, str(v), name) for c, v, name in model.vocabulary()], vocab_schema)
-    vocab.write.mode("overwrite").parquet(work_dir(spark, "one_hot_vocabulary"))
+    vocab.write.mode("overwrite").parquet(work_dir(spark, "one_hot_vocabulary", source=data_dir))
     return model.transform(tx).select(*KEYS, "encoded")
 
 
@@ -60,7 +60,7 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     the table is also written as CSV with a header, replacing earlier output."""
     tx = read_transactions(spark, data_dir)
     table = feature_table(tx)
-    write_csv(table, work_dir(spark, "feature_build") + "/csv")
+    write_csv(table, work_dir(spark, "feature_build/csv", source=data_dir))
     return table
 
 
@@ -93,6 +93,6 @@ def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transaction table as CSV (replacing the folder) and return it
     read back with the declared schema."""
-    path = work_dir(spark, "csv_sink") + "/transactions"
+    path = work_dir(spark, "csv_sink/transactions", source=data_dir)
     write_csv(read_transactions(spark, data_dir), path)
     return read_csv(spark, path, TRANSACTIONS_SCHEMA)

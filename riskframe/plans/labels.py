@@ -20,7 +20,7 @@ def label_transactions(spark: SparkSession, data_dir: str) -> ProxyLabel:
     reads the same rows instead of re-running the clustering."""
     tx = read_transactions(spark, data_dir)
     result = proxy_label(cust.rfm(tx))
-    path = work_dir(spark, "customer_labels")
+    path = work_dir(spark, "customer_labels", source=data_dir)
     result.customers.write.mode("overwrite").parquet(path)
     result.customers = spark.read.parquet(path)
     return result
@@ -72,10 +72,10 @@ def proxy_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     table = feature_table(read_transactions(spark, data_dir))
     rfm = cust.rfm(table)
     result = proxy_label(rfm)
-    cust_path = work_dir(spark, "proxy_label_build") + "/customers"
+    cust_path = work_dir(spark, "proxy_label_build/customers", source=data_dir)
     result.customers.write.mode("overwrite").parquet(cust_path)
     labels = spark.read.parquet(cust_path)
     counts = labels.select("CustomerId", F.col("frequency").alias("n"))
     labelled = cust.merge_target(table, labels, counts=counts)
-    write_csv(labelled, work_dir(spark, "proxy_label_build") + "/labelled_csv")
+    write_csv(labelled, work_dir(spark, "proxy_label_build/labelled_csv", source=data_dir))
     return labelled
