@@ -58,7 +58,11 @@ def cluster_profile(clustered: DataFrame, k: int) -> tuple[DataFrame, int]:
 
 
 def proxy_label(rfm: DataFrame, key: str = "CustomerId", k: int = 3, seed: int = 42) -> ProxyLabel:
-    """Cluster customers on standardized RFM and flag the high-risk cluster."""
+    """Cluster customers on standardized RFM and flag the high-risk cluster.
+
+    The per-customer table is checkpointed first: standardization, the
+    k-means steps, the profile and the labels all read it."""
+    rfm = rfm.checkpoint(eager=True)
     z = standardized(rfm, key)
     zcols = [f"z_{c}" for c in RFM_COLUMNS]
     km = DeterministicKMeans(k=k, seed=seed)

@@ -59,7 +59,7 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed time, date parts and customer aggregates on every transaction;
     the table is also written as CSV with a header, replacing earlier output."""
     tx = read_transactions(spark, data_dir)
-    table = feature_table(tx)
+    table = feature_table(tx).checkpoint(eager=True)
     write_csv(table, work_dir(spark, "feature_build/csv", source=data_dir))
     return table
 

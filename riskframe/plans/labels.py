@@ -68,14 +68,16 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the enriched feature table: RFM from the feature rows (customers
     without a parsed time take no part), clusters, the high-risk flag on every
-    row. Writes the customer table and the labelled table (CSV)."""
-    table = feature_table(read_transactions(spark, data_dir))
+    row. Writes the customer table and the labelled table (CSV). The feature
+    table and the labelled table are checkpointed, since each is read by
+    several steps."""
+    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
     rfm = cust.rfm(table)
     result = proxy_label(rfm)
     cust_path = work_dir(spark, "proxy_label_build/customers", source=data_dir)
     result.customers.write.mode("overwrite").parquet(cust_path)
     labels = spark.read.parquet(cust_path)
     counts = labels.select("CustomerId", F.col("frequency").alias("n"))
-    labelled = cust.merge_target(table, labels, counts=counts)
+    labelled = cust.merge_target(table, labels, counts=counts).checkpoint(eager=True)
     write_csv(labelled, work_dir(spark, "proxy_label_build/labelled_csv", source=data_dir))
     return labelled
