@@ -115,7 +115,6 @@ def kendall_tau_b(df: DataFrame, a: str, b: str, chunk_points: int = 500_000,
 
     s_within = located.groupBy("chunk").applyInPandas(within, _S_SCHEMA).agg(F.sum("s").alias("s"))
 
-    k = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cells_schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("chunk", T.LongType()),
                                  T.StructField("m", T.LongType()), T.StructField("s", T.DecimalType(38, 0))])
 
@@ -130,8 +129,9 @@ def kendall_tau_b(df: DataFrame, a: str, b: str, chunk_points: int = 500_000,
         yield pd.DataFrame({"part": part, "chunk": cells["chunk"], "m": cells["w"],
                             "s": [Decimal(s)] + [Decimal(0)] * (len(cells) - 1)})
 
-    cells = (located.select("b", "chunk", "w").repartitionByRange(k, "b").sortWithinPartitions("b")
-             .mapInPandas(by_b, cells_schema)).checkpoint(eager=True)
+    by_value = located.select("b", "chunk", "w")
+    ranged = by_value.repartitionByRange(num_partitions, "b") if num_partitions else by_value.repartitionByRange("b")
+    cells = ranged.sortWithinPartitions("b").mapInPandas(by_b, cells_schema).checkpoint(eager=True)
     dec = "decimal(38,0)"
 
     def across(pdf: pd.DataFrame) -> pd.DataFrame:

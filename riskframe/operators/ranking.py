@@ -21,12 +21,6 @@ from pyspark.sql import types as T
 from riskframe.session import ensure_checkpoint_dir
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                    sum_cols: Sequence[str], num_partitions: int | None = None,
                    descending: bool = False) -> DataFrame:
@@ -37,10 +31,13 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     keys that are unique within a group."""
     group_cols, order_cols, sum_cols = list(group_cols), list(order_cols), list(sum_cols)
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, num_partitions)
     order_exprs = [F.col(c) for c in group_cols] + [F.col(c).desc() if descending else F.col(c).asc()
                                                    for c in order_cols]
-    parted = df.repartitionByRange(n, *order_exprs).sortWithinPartitions(*order_exprs)
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input; merged partitions stay in global order.
+    ranged = (df.repartitionByRange(num_partitions, *order_exprs) if num_partitions
+              else df.repartitionByRange(*order_exprs))
+    parted = ranged.sortWithinPartitions(*order_exprs)
 
     local_fields = [T.StructField(f"_local_{c}", df.schema[c].dataType) for c in sum_cols]
     out_schema = T.StructType(df.schema.fields + [T.StructField("_part", T.IntegerType())] + local_fields)
