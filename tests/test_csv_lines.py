@@ -37,6 +37,7 @@ def test_scan_matches_python_csv_on_export_lines(spark, data_root):
 
 
 def test_scan_and_ingest_on_odd_lines(spark):
+    # Deliberately malformed export lines, made up for this test.
     header = ",".join(EXPORT_FIELDS)
     texts = [
         header,
