@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from riskframe.functions.columns import nan_to_null
 from riskframe.operators.kendall import kendall_tau_b
-from riskframe.operators.ranking import exact_quantiles, quantile_columns, running_totals, value_counts_long
+from riskframe.operators.ranking import (exact_quantiles, quantile_columns, row_numbers, running_totals,
+                                         value_counts_long)
 
 QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 
@@ -218,21 +219,23 @@ def categorical_metrics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.ln(n) - F.col("_clnc") / n).alias("entropy"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], top: int | None = None) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per value, its share of the column's non-null rows, and its rank
-    (largest count first, ties by value). ``top`` keeps the first ranks; Spark
-    plans that as a per-partition top-k before the shuffle."""
-    vc = category_counts(df, columns)
-    per_col = Window.partitionBy("column_name")
-    ranked = (vc.withColumn("share", F.col("count") / F.sum("count").over(per_col))
-              .withColumn("rank", F.row_number().over(per_col.orderBy(F.desc("count"), F.asc("value")))))
-    if top is not None:
-        ranked = ranked.where(F.col("rank") <= top)
-    return ranked.select("column_name", "value", F.col("count").cast("bigint").alias("count"), "share",
-                         F.col("rank").cast("int").alias("rank"))
+    (largest count first, ties by value). Ranks come from the range-partitioned
+    ranking helper, so a column with very many distinct values is not ranked
+    in one task; shares use a per-column totals table (one row per column)."""
+    vc = category_counts(df, columns).withColumn("_neg", -F.col("count"))
+    totals = vc.groupBy("column_name").agg(F.sum("count").alias("_total"))
+    ranked = row_numbers(vc, ["column_name"], ["_neg", "value"], out_col="_r")
+    return (ranked.join(F.broadcast(totals), "column_name")
+            .select("column_name", "value", F.col("count").cast("bigint").alias("count"),
+                    (F.col("count") / F.col("_total")).alias("share"), (F.col("_r") + 1).cast("int").alias("rank")))
 
 
 def top_categories(df: DataFrame, columns: Sequence[str], k: int = 4) -> DataFrame:
+    """The k most frequent values per column. The rank filter over a window is
+    planned as a per-partition top-k before the shuffle, so each task keeps at
+    most k rows per column."""
     vc = category_counts(df, columns)
     w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
     return (vc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
