@@ -96,20 +96,39 @@ def value_counts_long(long_df: DataFrame, group_col: str = "column_name", value_
             .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str = "column_name",
-                    value_col: str = "value", num_partitions: int | None = None) -> DataFrame:
-    """Exact quantiles per group, interpolated linearly at position p(n-1) of
-    the sorted values (as pandas and NumPy do by default).
-
-    Returns (group, p, value, n). Every value is counted; nothing is sampled.
-    The work is one aggregation to distinct values, one range-partitioned sort
-    and a join with a table of target ranks whose size is groups x probs.
-    """
-    counts = value_counts_long(long_df, group_col, value_col)
-    ranked = running_totals(counts, [group_col], [value_col], ["cnt"], num_partitions)
-    totals = counts.groupBy(group_col).agg(F.sum("cnt").alias("n"))
-    targets = (totals
-               .select(group_col, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+LOCAL_DISTINCT_LIMIT = 1_000_000
+
+
+def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], group_col: str = "column_name",
+                          value_col: str = "value", count_col: str = "cnt",
+                          local_distinct_limit: int | None = None) -> DataFrame:
+    """Exact quantiles per group from (group, value, count) rows with distinct
+    values, interpolated linearly at position p(n-1). Returns (group, p, value, n).
+
+    The number of distinct values per group is checked first. Up to
+    ``local_distinct_limit`` (setting ``riskframe.quantiles.localDistinct``),
+    Spark's exact ``percentile`` with frequencies runs; its buffer holds one
+    entry per distinct value, so its size is bounded by that check. Above it,
+    ranks come from the range-partitioned running totals, which never hold a
+    group in one task."""
+    spark = counts.sparkSession
+    limit = local_distinct_limit or int(spark.conf.get("riskframe.quantiles.localDistinct",
+                                                       str(LOCAL_DISTINCT_LIMIT)))
+    sizes = counts.groupBy(group_col).agg(F.count(F.lit(1)).alias("k"), F.sum(count_col).alias("n"))
+    widest = sizes.agg(F.max("k")).collect()[0][0] or 0
+    probs = [float(p) for p in probs]
+    if widest <= limit:
+        q = counts.groupBy(group_col).agg(
+            F.percentile(F.col(value_col).cast("double"), F.array(*[F.lit(p) for p in probs]),
+                         F.col(count_col)).alias("_q"),
+            F.sum(count_col).alias("n"))
+        return q.select(group_col, F.posexplode("_q").alias("_i", value_col), "n").select(
+            group_col, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"),
+            value_col, "n")
+    ranked = running_totals(counts.select(group_col, value_col, F.col(count_col).alias("cnt")), [group_col],
+                            [value_col], ["cnt"])
+    targets = (sizes
+               .select(group_col, "n", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
                .withColumn("pos", F.col("p") * (F.col("n") - 1))
                .withColumn("lo", F.floor("pos").cast("long"))
                .withColumn("hi", F.ceil("pos").cast("long"))
@@ -132,6 +151,15 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str =
                          "n")
 
 
+def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str = "column_name",
+                    value_col: str = "value", local_distinct_limit: int | None = None) -> DataFrame:
+    """Exact quantiles per group of long (group, value) rows, nulls left out,
+    repeats counted; see :func:`quantiles_from_counts`. Every value is
+    counted; nothing is sampled."""
+    counts = value_counts_long(long_df, group_col, value_col)
+    return quantiles_from_counts(counts, probs, group_col, value_col, "cnt", local_distinct_limit)
+
+
 def quantile_columns(quantiles: DataFrame, probs_to_names: dict[float, str],
                      group_col: str = "column_name", value_col: str = "value") -> DataFrame:
     """Pivot the long output of :func:`exact_quantiles` into one column per

@@ -33,14 +33,16 @@ def test_running_totals_match_pandas(spark, small_batches):
     assert (m2["cum_w"] == m2["cum_w_exp"]).all()
 
 
-def test_exact_quantiles_match_numpy(spark, small_batches):
+@pytest.mark.parametrize("limit", [None, 1])
+def test_exact_quantiles_match_numpy(spark, small_batches, limit):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.integers(0, 50, 300).astype(float), [np.nan] * 5])
     other = rng.normal(size=41)
     rows = [("x", None if np.isnan(v) else float(v)) for v in values] + [("y", float(v)) for v in other]
     df = spark.createDataFrame(rows, "column_name string, value double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r["column_name"], round(r["p"], 6)): r["value"] for r in exact_quantiles(df, probs, num_partitions=5).collect()}
+    rows_out = exact_quantiles(df, probs, local_distinct_limit=limit).collect()
+    got = {(r["column_name"], round(r["p"], 6)): r["value"] for r in rows_out}
     for name, data in (("x", values[~np.isnan(values)]), ("y", other)):
         for p in probs:
             assert got[(name, round(p, 6))] == pytest.approx(np.quantile(data, p), rel=1e-12, abs=1e-12)
