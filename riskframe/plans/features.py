@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators.drift import population_stability as psi
 from riskframe.operators.features import DATE_PART_COLUMNS, feature_table
 from riskframe.operators.preprocess import (MedianImputer, ModeImputer, OneHot, PopulationScaler,
                                             preprocessing_pipeline)
@@ -90,6 +91,20 @@ def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features_output(PipelineModel.load(path), table.where(F.col("ingested_at") >= cutoff))
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of each model feature for every ingest week
+    from the cut-off on, against the rows ingested before it (the period the
+    preprocessing and models are fitted on): a signal for when to refit."""
+    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
+    cutoff = F.lit(SERVING_CUTOFF)
+    # Monday of the UTC week: 1970-01-01 was a Thursday, three days after a Monday.
+    days = F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000))
+    monday = (F.floor((days + 3) / 7) * 7 - 3).cast("int")
+    later = table.where(F.col("ingested_at") >= cutoff).withColumn(
+        "week_start", F.date_add(F.lit(dt.date(1970, 1, 1)), monday))
+    return psi(table.where(F.col("ingested_at") < cutoff), later, MODEL_NUMERIC, "week_start")
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transaction table as CSV (replacing the folder) and return it
     read back with the declared schema."""
