@@ -7,7 +7,6 @@ import csv
 import os
 
 import pandas as pd
-import pytest
 
 from riskframe.sources.csv_lines import EXPORT_FIELDS, MISSING_TOKENS, scan, typed_export
 from riskframe.sources.tables import CSV_LINES_SCHEMA
