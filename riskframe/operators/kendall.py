@@ -14,8 +14,9 @@ With S = C - D = sum over unordered row pairs of sign(da) * sign(db):
    partitions x chunks.
 
 T_a, T_b (tied pairs) and n0 come from plain aggregates. Per-task memory is
-bounded by ``chunk_points`` and the range-partition size, plus the number of
-distinct b values that share a single a value (those pairs are tied in a).
+bounded by ``chunk_points`` and the range-partition size on b (plus the
+number of distinct a values that share a single b value, since equal b
+values stay in one partition).
 """
 
 from __future__ import annotations
@@ -105,15 +106,24 @@ def kendall_tau_b(df: DataFrame, a: str, b: str, chunk_points: int = 500_000,
     points = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
 
     per_a = points.groupBy("a").agg(F.count(F.lit(1)).alias("m"), F.sum("w").alias("wa"))
+    # Chunks of about chunk_points points in a-order. An a value with more
+    # points than that gets a chunk of its own (odd id, still in order); its
+    # inner pairs are all tied in a, so chunks holding one a value are skipped
+    # by the within-chunk step and no group is larger than chunk_points.
+    base = ((F.col("cum_m") - F.col("m")) / F.lit(chunk_points)).cast("long")
+    chunk_of_a = F.when(F.col("m") > chunk_points, base * 2 + 1).otherwise(base * 2)
     chunks = running_totals(per_a.withColumn("_g", F.lit(0)), ["_g"], ["a"], ["m"]).select(
-        "a", ((F.col("cum_m") - F.col("m")) / F.lit(chunk_points)).cast("long").alias("chunk"))
+        "a", chunk_of_a.alias("chunk"))
     located = points.join(chunks, "a").checkpoint(eager=True)
+    mixed = (located.groupBy("chunk").agg(F.count_distinct("a").alias("_na"))
+             .where(F.col("_na") > 1).select("chunk"))
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:
         s = knight_s(pdf["a"].to_numpy(), pdf["b"].to_numpy(), pdf["w"].to_numpy())
         return pd.DataFrame({"s": [Decimal(s)]})
 
-    s_within = located.groupBy("chunk").applyInPandas(within, _S_SCHEMA).agg(F.sum("s").alias("s"))
+    s_within = (located.join(mixed, "chunk", "left_semi").groupBy("chunk")
+                .applyInPandas(within, _S_SCHEMA).agg(F.sum("s").alias("s")))
 
     cells_schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("chunk", T.LongType()),
                                  T.StructField("m", T.LongType()), T.StructField("s", T.DecimalType(38, 0))])
