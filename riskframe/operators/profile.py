@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from riskframe.functions.columns import nan_to_null
 from riskframe.operators.kendall import kendall_tau_b
-from riskframe.operators.ranking import (exact_quantiles, quantile_columns, row_numbers, running_totals,
-                                         value_counts_long)
+from riskframe.operators.ranking import (LOCAL_DISTINCT_LIMIT, exact_quantiles, quantile_columns, row_numbers,
+                                         running_totals, value_counts_long)
 
 QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 
@@ -219,15 +219,26 @@ def categorical_metrics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.ln(n) - F.col("_clnc") / n).alias("entropy"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str], local_distinct_limit: int | None = None) -> DataFrame:
     """Rows per value, its share of the column's non-null rows, and its rank
-    (largest count first, ties by value). Ranks come from the range-partitioned
-    ranking helper, so a column with very many distinct values is not ranked
-    in one task; shares use a per-column totals table (one row per column)."""
+    (largest count first, ties by value). The distinct values per column are
+    counted first: up to ``local_distinct_limit`` (setting
+    ``riskframe.quantiles.localDistinct``) a window per column ranks them, a
+    group bounded by that count; beyond it the range-partitioned ranking
+    helper does, so no column is ranked in one task. Shares use a per-column
+    totals table (one row per column)."""
+    spark = df.sparkSession
+    limit = local_distinct_limit or int(spark.conf.get("riskframe.quantiles.localDistinct",
+                                                       str(LOCAL_DISTINCT_LIMIT)))
     vc = category_counts(df, columns).withColumn("_neg", -F.col("count"))
-    totals = vc.groupBy("column_name").agg(F.sum("count").alias("_total"))
-    ranked = row_numbers(vc, ["column_name"], ["_neg", "value"], out_col="_r")
-    return (ranked.join(F.broadcast(totals), "column_name")
+    totals = vc.groupBy("column_name").agg(F.sum("count").alias("_total"), F.count(F.lit(1)).alias("_k"))
+    widest = totals.agg(F.max("_k")).collect()[0][0] or 0
+    if widest <= limit:
+        w = Window.partitionBy("column_name").orderBy(F.asc("_neg"), F.asc("value"))
+        ranked = vc.withColumn("_r", F.row_number().over(w) - 1)
+    else:
+        ranked = row_numbers(vc, ["column_name"], ["_neg", "value"], out_col="_r")
+    return (ranked.join(F.broadcast(totals.select("column_name", "_total")), "column_name")
             .select("column_name", "value", F.col("count").cast("bigint").alias("count"),
                     (F.col("count") / F.col("_total")).alias("share"), (F.col("_r") + 1).cast("int").alias("rank")))
 

@@ -46,3 +46,13 @@ def test_exact_quantiles_match_numpy(spark, small_batches, limit):
     for name, data in (("x", values[~np.isnan(values)]), ("y", other)):
         for p in probs:
             assert got[(name, round(p, 6))] == pytest.approx(np.quantile(data, p), rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("limit", [None, 1])
+def test_value_counts_paths_agree(spark, limit):
+    from riskframe.operators.profile import value_counts
+    rows = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "x"), ("c", None), ("a", "x")]
+    df = spark.createDataFrame(rows, "g string, h string")
+    got = sorted(tuple(r) for r in value_counts(df, ["g", "h"], local_distinct_limit=limit).collect())
+    assert got == sorted([("g", "a", 3, 0.5, 1), ("g", "b", 2, 2 / 6, 2), ("g", "c", 1, 1 / 6, 3),
+                          ("h", "x", 4, 0.8, 1), ("h", "y", 1, 0.2, 2)])
