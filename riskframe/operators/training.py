@@ -236,7 +236,12 @@ def leaderboard(families: Sequence[str], train: DataFrame, features: Sequence[st
     return rows, models
 
 
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "bigint": T.LongType(),
+          "int": T.IntegerType()}
+
+
 def rows_frame(spark: SparkSession, rows: list[dict], columns: Sequence[tuple[str, str]]) -> DataFrame:
-    schema = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in columns])
+    """A small result table (one row per model family or grid point)."""
+    schema = T.StructType([T.StructField(n, _TYPES[t]) for n, t in columns])
     return spark.createDataFrame([tuple(r.get(n) for n, _ in columns) for r in rows], schema)
 
