@@ -27,6 +27,7 @@ SERVING_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and Value with missing values filled by their fitted medians."""
     tx = read_transactions(spark, data_dir)
     model = MedianImputer(NUMERIC_MEASURES).fit(tx)
     out = model.transform(tx)
@@ -34,11 +35,13 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five model categoricals with nulls filled by their fitted modes."""
     tx = read_transactions(spark, data_dir)
     return ModeImputer(MODEL_CATEGORICALS).fit(tx).transform(tx).select(*KEYS, *MODEL_CATEGORICALS)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and Value centred and scaled by fitted mean and population std."""
     tx = read_transactions(spark, data_dir)
     return PopulationScaler(NUMERIC_MEASURES).fit(tx).transform(tx).select(
         *KEYS, *[F.col(c).cast("double").alias(c) for c in NUMERIC_MEASURES])

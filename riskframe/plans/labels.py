@@ -27,19 +27,23 @@ def label_transactions(spark: SparkSession, data_dir: str) -> ProxyLabel:
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with unscaled RFM and their cluster on standardized RFM."""
     return label_transactions(spark, data_dir).customers.select(
         "CustomerId", "recency", "frequency", "monetary", "cluster")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster: size, mean frequency and monetary value, score and the high-risk flag."""
     return label_transactions(spark, data_dir).profile
 
 
 def assign_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustered customers with the proxy risk label."""
     return label_transactions(spark, data_dir).customers
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of customers in each RFM cluster."""
     return label_transactions(spark, data_dir).profile.select("cluster", "customers")
 
 

@@ -38,58 +38,72 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles, max, skew and kurtosis of Amount and Value."""
     return prof.summary_statistics(_tx(spark, data_dir), NUMERIC_MEASURES)
 
 
 def outlier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1.5 IQR fences of Amount and Value and the rows strictly outside them."""
     return prof.outlier_metrics(_tx(spark, data_dir), NUMERIC_MEASURES)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of Amount and Value: quartiles, whiskers, outliers, range."""
     return prof.boxplot_stats(_tx(spark, data_dir), NUMERIC_MEASURES)
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of Amount and Value from mergeable sketches."""
     return prof.approx_quantiles(_tx(spark, data_dir), NUMERIC_MEASURES, APPROX_PROBS)
 
 
 def approx_outlier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IQR fences from approximate quartiles, with exact counts outside them."""
     return prof.approx_outlier_metrics(_tx(spark, data_dir), NUMERIC_MEASURES)
 
 
 def categorical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cardinality, top-value share and entropy of the profiled categoricals."""
     return prof.categorical_metrics(_tx(spark, data_dir), PROFILE_CATEGORICALS)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, share and rank of every value of the categorical columns."""
     return prof.value_counts(_tx(spark, data_dir), VALUE_COUNT_COLUMNS)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four most frequent values of each profiled categorical."""
     return prof.top_categories(_tx(spark, data_dir), PROFILE_CATEGORICALS, k=4)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of Amount and Value, empty bins kept."""
     return prof.histogram(prof.measures_long(_tx(spark, data_dir), NUMERIC_MEASURES))
 
 
 def histogram_signed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of the signed-log amounts."""
     return prof.histogram(_signed_log_long(_tx(spark, data_dir)))
 
 
 def kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of Amount and Value on a 200-point grid."""
     return prof.kde(prof.measures_long(_tx(spark, data_dir), NUMERIC_MEASURES))
 
 
 def kde_signed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of the signed-log amounts on a 200-point grid."""
     return prof.kde(_signed_log_long(_tx(spark, data_dir)))
 
 
 def corr_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of Amount and Value in long form."""
     return prof.corr_pearson(_tx(spark, data_dir), NUMERIC_MEASURES)
 
 
 def corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of Amount and Value in long form."""
     return prof.corr_spearman(_tx(spark, data_dir), NUMERIC_MEASURES)
 
 
@@ -101,18 +115,21 @@ def signed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event-time text and its parsed wall-clock timestamp per transaction."""
     tx = _tx(spark, data_dir)
     return tx.select("TransactionId", "ingested_at", "TransactionStartTime",
                      parse_event_time("TransactionStartTime").alias("parsed_time"))
 
 
 def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, day of month, month and year of each transaction's parsed event time."""
     tx = _tx(spark, data_dir).withColumn("_t", parse_event_time("TransactionStartTime"))
     return date_parts(tx, "_t").select("TransactionId", "ingested_at", "transaction_hour", "transaction_day",
                                        "transaction_month", "transaction_year")
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of the feed other than its id columns."""
     return select_numeric(_tx(spark, data_dir), exclude=["TransactionId", "BatchId", "CustomerId"])
 
 
@@ -130,4 +147,5 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corr_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Kendall tau-b of Amount and Value in long form."""
     return prof.corr_kendall(_tx(spark, data_dir), NUMERIC_MEASURES)

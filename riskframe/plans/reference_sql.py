@@ -10,8 +10,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def load_sql(name: str) -> str:
+    """The reference SQL statement of a query."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the queries that have a reference SQL statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -49,10 +49,12 @@ def _scored_training_rows(spark, data_dir, family) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probability of every training row from the default random forest (saved with its preprocessing)."""
     return _scored_training_rows(spark, data_dir, "random_forest")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probability of every training row from the default boosted trees (saved with its preprocessing)."""
     return _scored_training_rows(spark, data_dir, "xgboost")
 
 
