@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.llm.decontamination import find_contamination
 from riskframe.llm.near_duplicates import near_duplicates
+from riskframe.llm.sentencepiece_codec import decode_ids, encode_texts
 from riskframe.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document, on 4-word shingles at similarity 0.8."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark contamination of every document, in windows of 13 words: counts, and a digest of the items found."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def piece_model(tokenizer_dir: str | None = None) -> str:
+    """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document with digests of its token ids and of the text decoded from them."""
+    model = piece_model()
+    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
