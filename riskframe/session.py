@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -74,9 +73,4 @@ def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     app = spark.sparkContext.applicationId
     if source is not None:
         name = f"{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
-    path = f"{root.rstrip('/')}/{app}/{name}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{app}/{name}"
