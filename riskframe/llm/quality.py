@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.llm.text import NOT_SPACE, slices, word_hashes, word_limits
 
@@ -47,7 +48,7 @@ def text_figures(column: pa.Array) -> np.ndarray:
     return np.concatenate([*out, np.zeros((0, N_FIGURES))])
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _figures(texts: pa.Array) -> pa.Array:
     return pa.array(list(text_figures(texts)), pa.list_(pa.float64()))
 
