@@ -12,15 +12,16 @@ Two patterns:
   standard deviation (Chan, Golub and LeVeque's pairwise update), so a new
   batch's partials combine with the stored state without rereading history.
 
-``CommitLog`` records which batch ranges are committed; a state version is
-only used once its commit row exists, so a run that stops after writing state
-but before committing is redone rather than counted twice.
+``CommitLog`` records every committed batch; a state version is only used once
+its commit rows exist, so a run that stops after writing state but before
+committing is redone rather than counted twice.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,25 +85,31 @@ def partials_to_features(state: DataFrame) -> DataFrame:
 
 
 class CommitLog:
-    """An append-only table of committed batch ranges and the state version
-    each commit produced."""
+    """An append-only table with one row per committed batch: its id, the step that
+    committed it and the folder of the state rows which that step wrote."""
 
-    SCHEMA = T.StructType([T.StructField("batch_hi", T.LongType()), T.StructField("version", T.StringType())])
+    SCHEMA = T.StructType([T.StructField("BatchId", T.LongType()), T.StructField("step", T.LongType()),
+                           T.StructField("version", T.StringType())])
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def last(self) -> tuple[int, str] | None:
+    def rows(self) -> DataFrame:
         try:
-            rows = self.spark.read.schema(self.SCHEMA).parquet(self.path).orderBy(F.desc("batch_hi")).limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return (rows[0]["batch_hi"], rows[0]["version"]) if rows else None
-
-    def commit(self, batch_hi: int, version: str) -> None:
-        self.spark.createDataFrame([(batch_hi, version)], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.SCHEMA)
+
+    def steps(self) -> list[tuple[int, str, int]]:
+        """(step, version, largest batch) of every step, in order."""
+        return [tuple(r) for r in self.rows().groupBy("step", "version").agg(F.max("BatchId")).orderBy("step").collect()]
+
+    def commit(self, batches: DataFrame, step: int, version: str) -> None:
+        """Record all ids of ``batches`` at once: one file, written whole or not at all."""
+        rows = batches.select("BatchId", F.lit(step).cast("bigint").alias("step"), F.lit(version).alias("version"))
+        rows.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def new_version() -> str:

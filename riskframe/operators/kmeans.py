@@ -22,6 +22,7 @@ checkpointed once, so every step reads the same materialised rows.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal, getcontext
@@ -38,7 +39,6 @@ getcontext().prec = 50
 class KMeansResult:
     centres: list[list[float]]
     iterations: int
-    converged: bool
 
 
 def _uniform(seed: int, rnd: int, key: str) -> Column:
@@ -66,8 +66,8 @@ def min_sqdist(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Colum
 
 
 class DeterministicKMeans:
-    def __init__(self, k: int = 3, seed: int = 42, max_iter: int = 300, scale: int = 9):
-        self.k, self.seed, self.max_iter, self.scale = k, seed, max_iter, scale
+    def __init__(self, k: int = 3, seed: int = 42, scale: int = 9):
+        self.k, self.seed, self.scale = k, seed, scale
 
     def prepare(self, points: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
         """Round coordinates to fixed decimals and checkpoint the point table."""
@@ -94,12 +94,18 @@ class DeterministicKMeans:
         return centres
 
     def fit(self, pts: DataFrame, key: str, cols: Sequence[str]) -> KMeansResult:
-        """``pts`` as returned by :meth:`prepare`."""
+        """``pts`` as returned by :meth:`prepare`. Steps go on until the centres stay
+        the same; an earlier state that comes back would repeat for ever and is an error."""
         distinct = pts.select(*cols).distinct().limit(self.k).count()
         if distinct < self.k:
             raise ValueError(f"fewer than {self.k} distinct points to cluster")
         centres = self._init(pts, key, cols)
-        for it in range(1, self.max_iter + 1):
+        seen = set()
+        for it in itertools.count(1):
+            state = tuple(map(tuple, centres))
+            if state in seen:
+                raise RuntimeError(f"k-means came back to an earlier state after {it} steps")
+            seen.add(state)
             assigned = pts.withColumn("_c", nearest(cols, centres))
             rows = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("n"),
                                               *[F.sum(c).alias(c) for c in cols]).collect()
@@ -122,6 +128,5 @@ class DeterministicKMeans:
                 centres = new
                 continue
             if new == centres:
-                return KMeansResult(centres, it, True)
+                return KMeansResult(centres, it)
             centres = new
-        return KMeansResult(centres, self.max_iter, False)

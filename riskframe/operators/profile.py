@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskframe.functions.columns import nan_to_null
 from riskframe.operators.kendall import kendall_tau_b
-from riskframe.operators.ranking import (LOCAL_DISTINCT_LIMIT, exact_quantiles, quantile_columns, row_numbers,
+from riskframe.operators.ranking import (exact_quantiles, quantile_columns, row_numbers,
                                          running_totals, value_counts_long)
 
 QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
@@ -219,25 +219,14 @@ def categorical_metrics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.ln(n) - F.col("_clnc") / n).alias("entropy"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], local_distinct_limit: int | None = None) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per value, its share of the column's non-null rows, and its rank
-    (largest count first, ties by value). The distinct values per column are
-    counted first: up to ``local_distinct_limit`` (setting
-    ``riskframe.quantiles.localDistinct``) a window per column ranks them, a
-    group bounded by that count; beyond it the range-partitioned ranking
-    helper does, so no column is ranked in one task. Shares use a per-column
+    (largest count first, ties by value). The range-partitioned ranking helper
+    ranks them, so no column is ranked in one task. Shares use a per-column
     totals table (one row per column)."""
-    spark = df.sparkSession
-    limit = local_distinct_limit or int(spark.conf.get("riskframe.quantiles.localDistinct",
-                                                       str(LOCAL_DISTINCT_LIMIT)))
     vc = category_counts(df, columns).withColumn("_neg", -F.col("count"))
-    totals = vc.groupBy("column_name").agg(F.sum("count").alias("_total"), F.count(F.lit(1)).alias("_k"))
-    widest = totals.agg(F.max("_k")).collect()[0][0] or 0
-    if widest <= limit:
-        w = Window.partitionBy("column_name").orderBy(F.asc("_neg"), F.asc("value"))
-        ranked = vc.withColumn("_r", F.row_number().over(w) - 1)
-    else:
-        ranked = row_numbers(vc, ["column_name"], ["_neg", "value"], out_col="_r")
+    totals = vc.groupBy("column_name").agg(F.sum("count").alias("_total"))
+    ranked = row_numbers(vc, ["column_name"], ["_neg", "value"], out_col="_r")
     return (ranked.join(F.broadcast(totals.select("column_name", "_total")), "column_name")
             .select("column_name", "value", F.col("count").cast("bigint").alias("count"),
                     (F.col("count") / F.col("_total")).alias("share"), (F.col("_r") + 1).cast("int").alias("rank")))
@@ -335,14 +324,15 @@ def _rank_correlation(wide: DataFrame, a: str, b: str) -> DataFrame:
     ra = ranks.where(F.col("side") == "a").select(F.col("value").alias(a), F.col("rank").alias("ra"))
     rb = ranks.where(F.col("side") == "b").select(F.col("value").alias(b), F.col("rank").alias("rb"))
     joined = pairs.join(ra, a).join(rb, b)
-    # Mid-ranks of n rows always average (n + 1) / 2, so the centred sums
-    # follow from raw sums in a single pass.
+    # Mid-ranks of n rows always average (n + 1) / 2. Ranks are centred before
+    # they are squared, so a constant column's sum is exactly 0 at any size.
+    joined = joined.crossJoin(F.broadcast(pairs.agg(F.sum("w").alias("_n"))))
+    joined = joined.withColumns({r: F.col(r) - (F.col("_n") + 1) / 2.0 for r in ("ra", "rb")})
     w = F.col("w").cast("double")
     agg = joined.agg(F.sum(w).alias("n"), F.sum(w * F.col("ra") * F.col("rb")).alias("_ab"),
                      F.sum(w * F.col("ra") * F.col("ra")).alias("_aa"),
                      F.sum(w * F.col("rb") * F.col("rb")).alias("_bb"))
-    center = F.col("n") * ((F.col("n") + 1) / 2.0) * ((F.col("n") + 1) / 2.0)
-    sab, saa, sbb = F.col("_ab") - center, F.col("_aa") - center, F.col("_bb") - center
+    sab, saa, sbb = F.col("_ab"), F.col("_aa"), F.col("_bb")
     ok = (F.col("n") >= 2) & (saa > 0) & (sbb > 0)
     return agg.select(F.when(ok, F.least(F.greatest(sab / F.sqrt(saa * sbb), F.lit(-1.0)), F.lit(1.0)))
                       .alias("corr"))

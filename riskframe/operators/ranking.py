@@ -74,7 +74,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     offsets = totals.select(*group_cols, "_part",
                             *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
                               for c in sum_cols])
-    joined = local.join(offsets, on=[*group_cols, "_part"], how="inner")
+    # One row per partition and group: small enough for every task.
+    joined = local.join(F.broadcast(offsets), on=[*group_cols, "_part"], how="inner")
     return joined.select(*df.columns,
                          *[(F.col(f"_off_{c}") + F.col(f"_local_{c}")).cast(df.schema[c].dataType).alias(f"cum_{c}")
                            for c in sum_cols])
@@ -96,35 +97,15 @@ def value_counts_long(long_df: DataFrame, group_col: str = "column_name", value_
             .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("cnt")))
 
 
-LOCAL_DISTINCT_LIMIT = 1_000_000
-
-
 def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], group_col: str = "column_name",
-                          value_col: str = "value", count_col: str = "cnt",
-                          local_distinct_limit: int | None = None) -> DataFrame:
+                          value_col: str = "value", count_col: str = "cnt") -> DataFrame:
     """Exact quantiles per group from (group, value, count) rows with distinct
     values, interpolated linearly at position p(n-1). Returns (group, p, value, n).
 
-    The number of distinct values per group is checked first. Up to
-    ``local_distinct_limit`` (setting ``riskframe.quantiles.localDistinct``),
-    Spark's exact ``percentile`` with frequencies runs; its buffer holds one
-    entry per distinct value, so its size is bounded by that check. Above it,
-    ranks come from the range-partitioned running totals, which never hold a
+    Ranks come from the range-partitioned running totals, which never hold a
     group in one task."""
-    spark = counts.sparkSession
-    limit = local_distinct_limit or int(spark.conf.get("riskframe.quantiles.localDistinct",
-                                                       str(LOCAL_DISTINCT_LIMIT)))
-    sizes = counts.groupBy(group_col).agg(F.count(F.lit(1)).alias("k"), F.sum(count_col).alias("n"))
-    widest = sizes.agg(F.max("k")).collect()[0][0] or 0
+    sizes = counts.groupBy(group_col).agg(F.sum(count_col).alias("n"))
     probs = [float(p) for p in probs]
-    if widest <= limit:
-        q = counts.groupBy(group_col).agg(
-            F.percentile(F.col(value_col).cast("double"), F.array(*[F.lit(p) for p in probs]),
-                         F.col(count_col)).alias("_q"),
-            F.sum(count_col).alias("n"))
-        return q.select(group_col, F.posexplode("_q").alias("_i", value_col), "n").select(
-            group_col, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"),
-            value_col, "n")
     ranked = running_totals(counts.select(group_col, value_col, F.col(count_col).alias("cnt")), [group_col],
                             [value_col], ["cnt"])
     targets = (sizes
@@ -152,12 +133,12 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], group_col:
 
 
 def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str = "column_name",
-                    value_col: str = "value", local_distinct_limit: int | None = None) -> DataFrame:
+                    value_col: str = "value") -> DataFrame:
     """Exact quantiles per group of long (group, value) rows, nulls left out,
     repeats counted; see :func:`quantiles_from_counts`. Every value is
     counted; nothing is sampled."""
     counts = value_counts_long(long_df, group_col, value_col)
-    return quantiles_from_counts(counts, probs, group_col, value_col, "cnt", local_distinct_limit)
+    return quantiles_from_counts(counts, probs, group_col, value_col, "cnt")
 
 
 def quantile_columns(quantiles: DataFrame, probs_to_names: dict[float, str],

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SPLIT_ROWS = 4_000_000
+#: Rows with a null key match nothing; they are spread over so many join keys.
+NULL_SPLITS = 10_000
 
 
 def split_rows_setting(spark, default: int = DEFAULT_SPLIT_ROWS) -> int:
@@ -39,9 +41,9 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame
     """
     hot_b = F.broadcast(hot)
     salted_left = (left.join(hot_b, key, "left")
-                   .withColumn("_salt", F.when(F.col("_splits").isNotNull(),
+                   .withColumn("_salt", F.when(F.col(key).isNull() | F.col("_splits").isNotNull(),
                                                F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                                                      F.col("_splits")))
+                                                      F.coalesce("_splits", F.lit(NULL_SPLITS))))
                                .otherwise(F.lit(0)).cast("int"))
                    .drop("_splits"))
     salted_right = (right.join(hot_b, key, "left")

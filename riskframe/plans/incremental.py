@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 from riskframe.operators.incremental import (CommitLog, batch_partials, merge_latest, merge_partials,
                                              new_version, partials_to_features)
 from riskframe.session import work_dir
-from riskframe.sources.tables import TRANSACTIONS_SCHEMA, read_transactions
+from riskframe.sources.tables import TRANSACTIONS_SCHEMA, read_transactions, stream_path
 from riskframe.streaming.customer_rfm import current_rfm, run_rfm_stream
 
 RFM_STREAM_SNAPSHOT = "2026-02-01 00:00:00"
 
 
-def _batch_ranges(tx: DataFrame, parts: int) -> list[tuple[int, int]]:
-    """Consecutive BatchId ranges covering the feed, in order; the commit unit."""
-    row = tx.agg(F.min("BatchId").alias("lo"), F.max("BatchId").alias("hi")).collect()[0]
-    if row["lo"] is None:
-        return []
-    lo, hi = int(row["lo"]), int(row["hi"])
-    width = max(1, (hi - lo + parts) // parts)
-    return [(a, min(a + width - 1, hi)) for a in range(lo, hi + 1, width)]
-
-
 def merge_batch_into(spark: SparkSession, target_dir: str, current: str | None, batch: DataFrame) -> str:
     """Merge one batch into the versioned target; returns the new version's path."""
     target = spark.read.parquet(current) if current else None
@@ -35,56 +25,54 @@ def merge_batch_into(spark: SparkSession, target_dir: str, current: str | None,
     return path
 
 
-def transactions_dedup(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
-    """One row per TransactionId: its latest delivered version. Batches are
-    merged into a target table keyed by id, in BatchId order."""
-    tx = read_transactions(spark, data_dir)
+def transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per TransactionId: its latest delivered version. The feed's
+    batches are merged into a target table keyed by id."""
     target_dir = work_dir(spark, "transactions_dedup", source=data_dir)
-    current = None
-    for lo, hi in _batch_ranges(tx, parts):
-        current = merge_batch_into(spark, target_dir, current, tx.where(F.col("BatchId").between(lo, hi)))
-    if current is None:
-        return tx.limit(0)
+    current = merge_batch_into(spark, target_dir, None, read_transactions(spark, data_dir))
     return spark.read.parquet(current).select(*TRANSACTIONS_SCHEMA.fieldNames())
 
 
-def update_customer_features(spark: SparkSession, tx: DataFrame, state_dir: str,
-                             ranges: list[tuple[int, int]]) -> DataFrame:
-    """Fold the given BatchId ranges, in order, into the stored partial state;
-    ranges already committed are skipped, so a stopped run resumes without
-    double counting. Returns the state after the last commit."""
+def update_customer_features(spark: SparkSession, tx: DataFrame, state_dir: str) -> DataFrame:
+    """Fold all batches that are not committed yet into the stored state and
+    return it. Only customers of those batches are written; each customer's row
+    of the latest step counts. Every BatchId is recorded once, so a stopped run
+    resumes without double counting."""
     log = CommitLog(spark, f"{state_dir}/commits")
-    last = log.last()
-    state = spark.read.parquet(last[1]) if last else None
-    done = last[0] if last else None
-    for lo, hi in ranges:
-        if done is not None and hi <= done:
-            continue
-        if done is not None and lo <= done:
-            lo = done + 1
-        delta = batch_partials(tx.where(F.col("BatchId").between(lo, hi)))
-        merged = delta if state is None else merge_partials(state, delta)
-        path = f"{state_dir}/state/v={new_version()}"
-        merged.write.mode("overwrite").parquet(path)
-        log.commit(hi, path)
-        state, done = spark.read.parquet(path), hi
-    return state
-
-
-def incremental_customer_features(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
-    """Customer aggregates maintained by merging ingest batches in BatchId
-    order; equal to a full recompute after the last batch."""
-    tx = read_transactions(spark, data_dir)
+    steps = log.steps()
+    pending = tx.where(F.col("BatchId") > steps[-1][2]) if steps else tx
+    delta = batch_partials(pending)
+    state = _current_state(spark, steps, delta)
+    if pending.isEmpty():
+        return state
+    touched = state.join(delta.select("CustomerId"), "CustomerId", "left_semi")
+    step, path = len(steps) + 1, f"{state_dir}/state/v={new_version()}"
+    merge_partials(touched, delta).withColumn("step", F.lit(step)).write.parquet(path)
+    log.commit(pending.select("BatchId").distinct(), step, path)
+    return _current_state(spark, log.steps(), delta)
+
+
+def _current_state(spark: SparkSession, steps: list[tuple[int, str, int]], like: DataFrame) -> DataFrame:
+    """Each customer's row from the latest step that wrote it; an empty table like ``like`` before the first."""
+    if not steps:
+        return spark.createDataFrame([], like.schema)
+    rows = spark.read.parquet(*[version for _, version, _ in steps])
+    latest = rows.groupBy("CustomerId").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "CustomerId"]), "step").alias("r"))
+    return latest.select("CustomerId", "r.*").drop("step")
+
+
+def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer aggregates maintained by merging ingest batches; equal to a full
+    recompute after the last batch."""
     state_dir = work_dir(spark, "incremental_customer_features", source=data_dir)
-    state = update_customer_features(spark, tx, state_dir, _batch_ranges(tx, parts))
-    return partials_to_features(state)
+    return partials_to_features(update_customer_features(spark, read_transactions(spark, data_dir), state_dir))
 
 
 def customer_rfm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through a stateful per-customer aggregation, upserting
     changed customers; return the current RFM against the fixed snapshot."""
     base = work_dir(spark, "customer_rfm_stream", source=data_dir)
-    run_rfm_stream(spark, data_dir, TRANSACTIONS_SCHEMA, sink=base + "/rfm", checkpoint=base + "/checkpoint",
-                   file_glob="transactions.parquet")
+    run_rfm_stream(spark, stream_path(data_dir, "transactions"), TRANSACTIONS_SCHEMA, sink=base + "/rfm",
+                   checkpoint=base + "/checkpoint")
     snapshot = F.lit(RFM_STREAM_SNAPSHOT).cast("timestamp_ntz")
     return current_rfm(spark, base + "/rfm", snapshot)

@@ -71,6 +71,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream. Streams take a single file only by a
+    pattern; this one matches the table alone, be it a file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``data_dir`` with its declared schema."""
     schema = SCHEMAS.get(name)

@@ -24,11 +24,9 @@ STATE_COLUMNS = T.StructType([
 
 
 def run_rfm_stream(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
-                   file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                   max_files_per_trigger: int | None = None,
                    available_now: bool = True):
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     feed = reader.parquet(source)

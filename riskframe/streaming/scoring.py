@@ -22,14 +22,11 @@ def _write_batch(path: str, df: DataFrame, batch_id: int) -> None:
 
 
 def run_scoring_stream(spark: SparkSession, source: str, schema: T.StructType, scorecard: Scorecard,
-                       sink: str, quarantine: str, checkpoint: str, file_glob: str | None = None,
+                       sink: str, quarantine: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (and, with ``available_now``, finish) the scoring stream over the
-    request files in folder ``source`` (optionally only files matching
-    ``file_glob``). Returns the StreamingQuery."""
+    request files of ``source``, a Parquet file or a folder of them. Returns the StreamingQuery."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     requests = reader.parquet(source).dropDuplicates(["request_id"])

@@ -16,9 +16,9 @@ from riskframe.operators.customer import customer_aggregates, rfm
 from riskframe.operators.incremental import (CommitLog, batch_partials, merge_latest, new_version,
                                              partials_to_features)
 from riskframe.operators.scoring import Scorecard
-from riskframe.plans.incremental import _batch_ranges, update_customer_features
-from riskframe.plans.scoring import validated_requests
-from riskframe.sources.tables import SCORE_REQUESTS_SCHEMA, TRANSACTIONS_SCHEMA, read_transactions, table_path
+from riskframe.plans.incremental import customer_rfm_stream, update_customer_features
+from riskframe.plans.scoring import score_stream, validated_requests
+from riskframe.sources.tables import SCORE_REQUESTS_SCHEMA, TRANSACTIONS_SCHEMA, read_table, read_transactions, table_path
 from riskframe.streaming.customer_rfm import current_rfm, run_rfm_stream
 from riskframe.streaming.scoring import read_scores, run_scoring_stream
 
@@ -53,20 +53,40 @@ def _close_frames(a: pd.DataFrame, b: pd.DataFrame):
 def test_resume_without_double_counting(spark, small_dir):
     tx = read_transactions(spark, small_dir)
     state_dir = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
-    ranges = _batch_ranges(tx, 4)
-    update_customer_features(spark, tx, state_dir, ranges[:2])
-    # A state version written after the last commit but never committed (a
-    # stop mid-step) must be ignored on resume.
-    stray = batch_partials(tx.where(F.col("BatchId").between(*ranges[2])))
-    stray.write.parquet(f"{state_dir}/state/v={new_version()}")
-    state = update_customer_features(spark, tx, state_dir, ranges)
-    state = update_customer_features(spark, tx, state_dir, ranges)
-    assert CommitLog(spark, f"{state_dir}/commits").last()[0] == ranges[-1][1]
+    batches = sorted(r[0] for r in tx.select("BatchId").distinct().collect())
+    first = tx.where(F.col("BatchId") <= batches[len(batches) // 2])
+    update_customer_features(spark, first, state_dir)
+    # State written but never committed (a stop mid-step) must be ignored on resume.
+    batch_partials(tx).withColumn("step", F.lit(2)).write.parquet(f"{state_dir}/state/v={new_version()}")
+    update_customer_features(spark, tx, state_dir)
+    state = update_customer_features(spark, tx, state_dir)
+    log = CommitLog(spark, f"{state_dir}/commits")
+    assert sorted(r.BatchId for r in log.rows().collect()) == batches
+    steps = log.steps()
+    assert [s[0] for s in steps] == [1, 2]
+    later = tx.where(F.col("BatchId") > steps[0][2]).where("CustomerId IS NOT NULL").select("CustomerId").distinct()
+    assert spark.read.parquet(steps[1][1]).count() == later.count()
     got = partials_to_features(state).drop("last_batch_id").toPandas()
     full = customer_aggregates(tx).toPandas()
     _close_frames(got[full.columns], full)
 
 
+def test_empty_feed_gives_an_empty_table(spark, small_dir):
+    state_dir = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
+    state = update_customer_features(spark, read_transactions(spark, small_dir).limit(0), state_dir)
+    assert partials_to_features(state).collect() == []
+
+
+def test_streams_read_a_table_of_part_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    for name in ("transactions", "score_requests"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(table_path(folder, name))
+    read_table(spark, small_dir, "scorecard").write.parquet(table_path(folder, "scorecard"))
+    for job in (customer_rfm_stream, score_stream):
+        parts, whole = (sorted(map(str, job(spark, d).collect())) for d in (folder, small_dir))
+        assert parts == whole and parts
+
+
 def _split_files(src: str, column: str, parts: int) -> list[pa.Table]:
     table = pq.read_table(src).sort_by(column)
     size = -(-table.num_rows // parts)

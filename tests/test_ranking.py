@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from riskframe.operators.ranking import exact_quantiles, running_totals
 
 
@@ -33,26 +35,31 @@ def test_running_totals_match_pandas(spark, small_batches):
     assert (m2["cum_w"] == m2["cum_w_exp"]).all()
 
 
-@pytest.mark.parametrize("limit", [None, 1])
-def test_exact_quantiles_match_numpy(spark, small_batches, limit):
+def test_exact_quantiles_match_numpy(spark, small_batches):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.integers(0, 50, 300).astype(float), [np.nan] * 5])
     other = rng.normal(size=41)
     rows = [("x", None if np.isnan(v) else float(v)) for v in values] + [("y", float(v)) for v in other]
     df = spark.createDataFrame(rows, "column_name string, value double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    rows_out = exact_quantiles(df, probs, local_distinct_limit=limit).collect()
+    rows_out = exact_quantiles(df, probs).collect()
     got = {(r["column_name"], round(r["p"], 6)): r["value"] for r in rows_out}
     for name, data in (("x", values[~np.isnan(values)]), ("y", other)):
         for p in probs:
             assert got[(name, round(p, 6))] == pytest.approx(np.quantile(data, p), rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("limit", [None, 1])
-def test_value_counts_paths_agree(spark, limit):
+def test_value_counts_ranks(spark):
     from riskframe.operators.profile import value_counts
     rows = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "x"), ("c", None), ("a", "x")]
     df = spark.createDataFrame(rows, "g string, h string")
-    got = sorted(tuple(r) for r in value_counts(df, ["g", "h"], local_distinct_limit=limit).collect())
+    got = sorted(tuple(r) for r in value_counts(df, ["g", "h"]).collect())
     assert got == sorted([("g", "a", 3, 0.5, 1), ("g", "b", 2, 2 / 6, 2), ("g", "c", 1, 1 / 6, 3),
                           ("h", "x", 4, 0.8, 1), ("h", "y", 1, 0.2, 2)])
+
+
+def test_spearman_of_a_constant_column_is_null_at_any_size(spark):
+    from riskframe.operators.profile import corr_spearman
+    df = spark.range(3_000_001).select((F.col("id") % 1000).cast("double").alias("a"), F.lit(7.0).alias("b"))
+    got = {(r.col_a, r.col_b): r["corr"] for r in corr_spearman(df, ["a", "b"]).collect()}
+    assert got[("a", "b")] is None and got[("b", "a")] is None and got[("a", "a")] == 1.0
