@@ -30,19 +30,16 @@ def text_figures(column: pa.Array) -> np.ndarray:
         words = word_hashes(data, starts, ends)
         sizes, n_words = np.maximum(np.diff(rows), 1), np.maximum(np.diff(counts), 1)
 
-        def total(flags, limits):
-            sums = np.concatenate([[0], np.cumsum(flags)])
-            return np.diff(sums[limits])
-
-        member = lambda chars: np.isin(np.arange(256), list(chars.encode()))[data]
-        upper, lower = (data >= 0x41) & (data <= 0x5A), (data >= 0x61) & (data <= 0x7A)
+        bytes_of = np.bincount(np.repeat(np.arange(n) * 256, np.diff(rows)) + data, minlength=n * 256).reshape(n, 256)
+        share_of = lambda chars: bytes_of[:, list(chars.encode())].sum(1)
+        upper, lower = bytes_of[:, 0x41:0x5B].sum(1), bytes_of[:, 0x61:0x7B].sum(1)
+        per_text = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[counts])
         repeated = np.concatenate([[False], words[1:] == words[:-1]]) if len(words) else np.zeros(0, bool)
-        second = ends - 1
-        marked = member("!*$#%&|?=;:")[second] if len(words) else repeated
+        marked = np.isin(data[ends - 1], list(b"!*$#%&|?=;:")) if len(words) else repeated
         distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(counts[:-1], counts[1:], strict=True)])
-        figures = [total(member(s), rows) / sizes for s in SHARES]
-        figures += [total(upper, rows) / np.maximum(total(upper | lower, rows), 1), total(repeated, counts) / n_words,
-                    total(marked, counts) / n_words, distinct / n_words, np.log1p(np.diff(counts)) / 10,
+        figures = [share_of(s) / sizes for s in SHARES]
+        figures += [upper / np.maximum(upper + lower, 1), per_text(repeated) / n_words,
+                    per_text(marked) / n_words, distinct / n_words, np.log1p(np.diff(counts)) / 10,
                     np.minimum(sizes / n_words / 20, 2), (np.diff(counts) == 0) * 1.0, np.log(distinct + 1.0) / np.log(n_words + 1.0)]
         out.append(np.stack(figures, 1))
     return np.concatenate([*out, np.zeros((0, N_FIGURES))])
