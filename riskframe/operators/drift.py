@@ -32,16 +32,18 @@ def population_stability(reference: DataFrame, current: DataFrame, features: Seq
     edges = q.groupBy("feature").agg(F.array_sort(F.array_distinct(F.collect_list("value"))).alias("_edges"))
 
     def binned(df):
+        """Rows per feature (and period) and bin; equal values are counted before they are binned."""
+        keys = [c for c in df.columns if c != "value"]
         v = F.col("value")
-        return (df.join(F.broadcast(edges), "feature", "left")
+        return (df.groupBy(df.columns).agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(edges), "feature", "left")
                 .withColumn("bin", F.when(v.isNull(), F.lit(-1)).otherwise(
                     F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast("array<double>")),
-                                    lambda e: e < v))).cast("int")))
+                                    lambda e: e < v))).cast("int"))
+                .groupBy(*keys, "bin").agg(F.sum("n").alias("n")))
 
-    ref_bins = binned(ref).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n_ref"))
+    ref_bins = binned(ref).withColumnRenamed("n", "n_ref")
     ref_tot = ref_bins.groupBy("feature").agg(F.sum("n_ref").alias("t_ref"))
-    now = binned(long_form(current, [period_col]))
-    now_bins = now.groupBy("feature", period_col, "bin").agg(F.count(F.lit(1)).alias("n_now"))
+    now_bins = binned(long_form(current, [period_col])).withColumnRenamed("n", "n_now")
     now_tot = now_bins.groupBy("feature", period_col).agg(F.sum("n_now").alias("t_now"))
     grid = (now_tot.join(ref_bins.select("feature", "bin"), "feature")
             .unionByName(now_bins.select("feature", period_col, "bin").join(now_tot, ["feature", period_col]))

@@ -53,7 +53,14 @@ DEFAULTS = {
     "xgboost": {"n_estimators": 100, "max_depth": 5},
 }
 MAX_TREE_DEPTH = 30
-CV_TOL = 1e-6
+
+#: Request fields and the model inputs that they feed.
+REQUEST_INPUTS = {
+    "TotalTransactionAmount": "total_transaction_amount", "AvgTransactionAmount": "avg_transaction_amount",
+    "TransactionCount": "transaction_count", "TransactionStdAmount": "std_transaction_amount",
+    "TransactionHour": "transaction_hour", "TransactionDay": "transaction_day",
+    "TransactionMonth": "transaction_month", "TransactionYear": "transaction_year",
+}
 
 
 def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -61,11 +68,11 @@ def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in skip]
 
 
-def _classifier(family: str, params: dict, n_rows: int, seed: int, tol: float = 1e-9):
+def _classifier(family: str, params: dict, n_rows: int, seed: int):
     if family == "logistic_regression":
         return LogisticRegression(featuresCol="_x", labelCol=LABEL, regParam=1.0 / (params["C"] * n_rows),
                                   elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                                  maxIter=500, tol=tol)
+                                  maxIter=500, tol=1e-9)
     if family == "random_forest":
         depth = params.get("max_depth") or MAX_TREE_DEPTH
         return RandomForestClassifier(featuresCol="_x", labelCol=LABEL, numTrees=params["n_estimators"],
@@ -76,24 +83,27 @@ def _classifier(family: str, params: dict, n_rows: int, seed: int, tol: float =
     raise ValueError(f"Unsupported model: {family}")
 
 
-def model_pipeline(family: str, params: dict, features: Sequence[str], n_rows: int, seed: int = 42,
-                   tol: float = 1e-9) -> Pipeline:
-    return Pipeline(stages=[MedianImputer(list(features)), PopulationScaler(list(features)),
-                            VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep"),
-                            _classifier(family, params, n_rows, seed, tol)])
+def model_pipeline(family: str, params: dict, features: Sequence[str], n_rows: int, seed: int = 42) -> Pipeline:
+    return Pipeline(stages=[*preprocessing(features).getStages(), _classifier(family, params, n_rows, seed)])
 
 
 def probability(scored: DataFrame, out: str = "probability") -> DataFrame:
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
 
 
-def fit(family: str, params: dict, train: DataFrame, features: Sequence[str], seed: int = 42,
-        tol: float = 1e-9) -> PipelineModel:
-    """Fit one family; ``tol`` is the convergence tolerance of the logistic
-    regression solver (tight for reported coefficients, looser when only the
-    ranking of scores is compared, as in cross-validation)."""
-    n = train.count()
-    return model_pipeline(family, params, features, n, seed, tol).fit(train)
+def fit(family: str, params: dict, train: DataFrame, features: Sequence[str], seed: int = 42) -> PipelineModel:
+    """Fit one family with its preprocessing."""
+    return model_pipeline(family, params, features, train.count(), seed).fit(train)
+
+
+def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Score validated requests with a fitted model: (request_id, CustomerId,
+    risk_probability, risk_label). Model inputs that a request lacks take the
+    medians of the training rows."""
+    fields = {name: field for field, name in REQUEST_INPUTS.items()}
+    inputs = [(F.col(fields[c]) if c in fields else F.lit(None)).cast("double").alias(c) for c in model.stages[0].getInputCols()]
+    scored = probability(model.transform(requests.select("request_id", "CustomerId", *inputs)), "risk_probability")
+    return scored.select("request_id", "CustomerId", "risk_probability", (F.col("risk_probability") > 0.5).cast("int").alias("risk_label"))
 
 
 def coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
@@ -142,8 +152,8 @@ def params_json(params: dict) -> str:
 
 
 def preprocessing(features: Sequence[str]) -> Pipeline:
-    """Median fill, population scaling and assembly into the ``_x`` vector."""
-    return Pipeline(stages=[MedianImputer(list(features)), PopulationScaler(list(features)),
+    """Median fill, population scaling and assembly into the ``_x`` vector; a feature without any value is 0 throughout."""
+    return Pipeline(stages=[MedianImputer(list(features), keep_empty=True), PopulationScaler(list(features)),
                             VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="keep")])
 
 
@@ -176,7 +186,7 @@ def grid_search_all(families: Sequence[str], folded: DataFrame, features: Sequen
                             aucs[family][params_json(p)].append(exact_auc(scored, "margin"))
                 else:
                     for p in grids[family]:
-                        clf = _classifier(family, p, n, seed, CV_TOL).fit(train_x)
+                        clf = _classifier(family, p, n, seed).fit(train_x)
                         scored = probability(clf.transform(test_x))
                         aucs[family][params_json(p)].append(exact_auc(scored, "probability"))
         finally:

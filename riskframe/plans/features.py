@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators.drift import population_stability as psi
-from riskframe.operators.features import DATE_PART_COLUMNS, feature_table
+from riskframe.operators.features import feature_table
 from riskframe.operators.preprocess import (MedianImputer, ModeImputer, OneHot, PopulationScaler,
                                             preprocessing_pipeline)
-from riskframe.session import work_dir
+from riskframe.session import stored, work_dir
 from riskframe.sources.csv_io import read_csv, write_csv
-from riskframe.sources.tables import (MODEL_CATEGORICALS, NUMERIC_MEASURES, TRANSACTIONS_SCHEMA,
+from riskframe.sources.tables import (MODEL_CATEGORICALS, MODEL_NUMERIC, NUMERIC_MEASURES, TRANSACTIONS_SCHEMA,
                                       read_transactions)
-from riskframe.operators.customer import AGGREGATE_COLUMNS
 
 KEYS = ["TransactionId", "ingested_at"]
-MODEL_NUMERIC = AGGREGATE_COLUMNS + DATE_PART_COLUMNS
 SERVING_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -63,7 +61,7 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed time, date parts and customer aggregates on every transaction;
     the table is also written as CSV with a header, replacing earlier output."""
     tx = read_transactions(spark, data_dir)
-    table = feature_table(tx).checkpoint(eager=True)
+    table = stored(feature_table(tx), "feature_build/table", data_dir)
     write_csv(table, work_dir(spark, "feature_build/csv", source=data_dir))
     return table
 
@@ -76,8 +74,8 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit median fill + scaling of the 8 numeric features and mode fill +
     one-hot of the 5 categoricals on the feature table, save the fitted
     pipeline, load it back and apply it to every row. The feature table is
-    checkpointed once because each fitted stage reads it."""
-    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
+    stored once because each fitted stage reads it."""
+    table = stored(feature_table(read_transactions(spark, data_dir)), "feature_table", data_dir)
     path = work_dir(spark, "preprocess", source=data_dir) + "/model"
     preprocessing_pipeline(MODEL_NUMERIC, MODEL_CATEGORICALS).fit(table).write().overwrite().save(path)
     return _features_output(PipelineModel.load(path), table)
@@ -86,7 +84,7 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on rows that arrived before the cut-off, save, load and apply the
     same fitted state to the later arrivals."""
-    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
+    table = stored(feature_table(read_transactions(spark, data_dir)), "feature_table", data_dir)
     cutoff = F.lit(SERVING_CUTOFF)
     path = work_dir(spark, "preprocess_fit_apply", source=data_dir) + "/model"
     model = preprocessing_pipeline(MODEL_NUMERIC, MODEL_CATEGORICALS).fit(table.where(F.col("ingested_at") < cutoff))
@@ -97,15 +95,18 @@ def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of each model feature for every ingest week
     from the cut-off on, against the rows ingested before it (the period the
-    preprocessing and models are fitted on): a signal for when to refit."""
-    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
-    cutoff = F.lit(SERVING_CUTOFF)
+    preprocessing and models are fitted on): a signal for when to refit.
+
+    Customer aggregates cover the row's own week and side of the cut-off, so
+    weeks compare alike and no row holds later spending."""
+    later = F.col("ingested_at") >= F.lit(SERVING_CUTOFF)
     # Monday of the UTC week: 1970-01-01 was a Thursday, three days after a Monday.
     days = F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000))
     monday = (F.floor((days + 3) / 7) * 7 - 3).cast("int")
-    later = table.where(F.col("ingested_at") >= cutoff).withColumn(
-        "week_start", F.date_add(F.lit(dt.date(1970, 1, 1)), monday))
-    return psi(table.where(F.col("ingested_at") < cutoff), later, MODEL_NUMERIC, "week_start")
+    tx = read_transactions(spark, data_dir).withColumn("week_start", F.date_add(F.lit(dt.date(1970, 1, 1)), monday))
+    account = F.when(F.col("CustomerId").isNotNull(), F.struct("CustomerId", "week_start", later.alias("later")))
+    table = stored(feature_table(tx.withColumn("account", account), key="account"), "population_stability", data_dir)
+    return psi(table.where(~later), table.where(later), MODEL_NUMERIC, "week_start")
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import customer as cust
 from riskframe.operators.features import feature_table
 from riskframe.operators.labels import ProxyLabel, proxy_label
-from riskframe.session import work_dir
+from riskframe.session import stored, work_dir
 from riskframe.sources.csv_io import write_csv
 from riskframe.sources.tables import read_transactions
 
@@ -73,15 +73,15 @@ def proxy_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the enriched feature table: RFM from the feature rows (customers
     without a parsed time take no part), clusters, the high-risk flag on every
     row. Writes the customer table and the labelled table (CSV). The feature
-    table and the labelled table are checkpointed, since each is read by
+    table and the labelled table are stored, since each is read by
     several steps."""
-    table = feature_table(read_transactions(spark, data_dir)).checkpoint(eager=True)
+    table = stored(feature_table(read_transactions(spark, data_dir)), "proxy_label_build/features", data_dir)
     rfm = cust.rfm(table)
     result = proxy_label(rfm)
     cust_path = work_dir(spark, "proxy_label_build/customers", source=data_dir)
     result.customers.write.mode("overwrite").parquet(cust_path)
     labels = spark.read.parquet(cust_path)
     counts = labels.select("CustomerId", F.col("frequency").alias("n"))
-    labelled = cust.merge_target(table, labels, counts=counts).checkpoint(eager=True)
+    labelled = stored(cust.merge_target(table, labels, counts=counts), "proxy_label_build/labelled", data_dir)
     write_csv(labelled, work_dir(spark, "proxy_label_build/labelled_csv", source=data_dir))
     return labelled

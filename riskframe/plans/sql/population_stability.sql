@@ -12,19 +12,20 @@ WITH t AS (
           END AS ts
   FROM t
 ), agg AS (
-  SELECT CustomerId,
+  SELECT CustomerId, date_trunc('week', timezone('UTC', ingested_at)) AS week, ingested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AS later,
          CAST(coalesce(sum(TRY_CAST(a AS DECIMAL(38,10))), 0) AS DOUBLE) AS total_transaction_amount,
          CASE WHEN count(a) > 0 THEN CAST(sum(TRY_CAST(a AS DECIMAL(38,10))) AS DOUBLE) / count(a) END AS avg_transaction_amount,
          CAST(count(*) AS BIGINT) AS transaction_count,
          coalesce(stddev_samp(a), 0.0) AS std_transaction_amount
-  FROM t WHERE CustomerId IS NOT NULL GROUP BY CustomerId
+  FROM t WHERE CustomerId IS NOT NULL GROUP BY ALL
 ),
 fb AS (SELECT p.TransactionId, p.BatchId, p.CustomerId, p.CurrencyCode, p.CountryCode, p.ProviderId, p.ProductCategory, p.ChannelId,
        p.a AS Amount, p.Value, p.ts AS TransactionStartTime, p.PricingStrategy, p.ingested_at,
        CAST(hour(p.ts) AS INT) AS transaction_hour, CAST(day(p.ts) AS INT) AS transaction_day,
        CAST(month(p.ts) AS INT) AS transaction_month, CAST(year(p.ts) AS INT) AS transaction_year,
        agg.total_transaction_amount, agg.avg_transaction_amount, agg.transaction_count, agg.std_transaction_amount
-FROM p LEFT JOIN agg ON p.CustomerId = agg.CustomerId),
+FROM p LEFT JOIN agg ON p.CustomerId = agg.CustomerId
+     AND date_trunc('week', timezone('UTC', p.ingested_at)) = agg.week AND (p.ingested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00') = agg.later),
 ref AS (
   SELECT 'total_transaction_amount' AS feature, CAST(total_transaction_amount AS DOUBLE) AS value FROM fb WHERE ingested_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
   UNION ALL SELECT 'avg_transaction_amount' AS feature, CAST(avg_transaction_amount AS DOUBLE) AS value FROM fb WHERE ingested_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'

@@ -4,16 +4,18 @@ evaluation and the end-to-end train-and-select job."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.errors import AnalysisException
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import training as tr
-from riskframe.operators.woe import WoeBinner
+from riskframe.operators.woe import WoeBinner, category_woe
 from riskframe.plans.labels import proxy_label_build
-from riskframe.session import ensure_checkpoint_dir, work_dir
+from riskframe.session import ensure_checkpoint_dir, stored, work_dir
+from riskframe.sources.tables import MODEL_CATEGORICALS, MODEL_NUMERIC
 
 ID_COLUMNS = ["TransactionId", "BatchId", "CustomerId"]
 KEYS = ["TransactionId", "ingested_at"]
@@ -21,12 +23,12 @@ KEYS = ["TransactionId", "ingested_at"]
 
 def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Labelled rows (non-null label) with their numeric feature columns,
-    checkpointed so the many fits that follow read one fixed table."""
+    stored so the many fits that follow read one fixed table."""
     ensure_checkpoint_dir(spark)
     labelled = proxy_label_build(spark, data_dir).where(F.col(tr.LABEL).isNotNull())
     features = tr.feature_columns(labelled, ID_COLUMNS + [tr.LABEL])
-    rows = labelled.select(*KEYS, *features, F.col(tr.LABEL).cast("int").alias(tr.LABEL)).checkpoint(eager=True)
-    return rows, features
+    rows = labelled.select(*KEYS, *features, F.col(tr.LABEL).cast("int").alias(tr.LABEL))
+    return stored(rows, "training_rows", data_dir), features
 
 
 def _save(model, spark, data_dir, name):
@@ -138,13 +140,28 @@ def train_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-ENGINEERED = ["total_transaction_amount", "avg_transaction_amount", "transaction_count", "std_transaction_amount",
-              "transaction_hour", "transaction_day", "transaction_month", "transaction_year"]
+def selected_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The best model as `train_select_model` saved it; without a saved one, training runs first."""
+    base = work_dir(spark, "train_select_model", source=data_dir)
+    try:
+        spark.read.parquet(base + "/leaderboard")  # written after the model
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        train_select_model(spark, data_dir)
+    return PipelineModel.load(base + "/best_model")
+
+
+def woe_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of Evidence of every value of the categorical columns against the
+    proxy label, with each column's information value."""
+    rows = proxy_label_build(spark, data_dir).select(*[F.col(c).cast("string").alias(c) for c in MODEL_CATEGORICALS], tr.LABEL)
+    return category_woe(rows.unpivot([tr.LABEL], MODEL_CATEGORICALS, "feature", "value").withColumnRenamed(tr.LABEL, "label"))
 
 
 def _fit_feature_woe(rows: DataFrame):
     long_rows = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in ENGINEERED])).alias("f"),
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in MODEL_NUMERIC])).alias("f"),
         tr.LABEL).select("f.feature", "f.value", F.col(tr.LABEL).alias("label"))
     return WoeBinner(max_bins=20, few_values=5, event=1).fit(long_rows)
 
@@ -167,8 +184,8 @@ def train_logistic_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     the model are saved together."""
     rows, _ = training_rows(spark, data_dir)
     model = _fit_feature_woe(rows)
-    encoded = model.transform_wide(rows, ENGINEERED)
-    woe_cols = [f"{c}_woe" for c in ENGINEERED]
+    encoded = model.transform_wide(rows, MODEL_NUMERIC)
+    woe_cols = [f"{c}_woe" for c in MODEL_NUMERIC]
     n = encoded.count()
     lr = LogisticRegression(featuresCol="_x", labelCol=tr.LABEL, regParam=1.0 / n, elasticNetParam=0.0,
                             standardization=False, maxIter=500, tol=1e-9)
@@ -178,6 +195,6 @@ def train_logistic_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame([(model.to_json(),)], "bins string").write.mode("overwrite").parquet(base + "/woe_bins")
     fitted = pipeline.stages[-1]
     iv = {r["feature"]: r["iv"] for r in model.information_value(spark).collect()}
-    out = [(c, float(w), iv.get(c)) for c, w in zip(ENGINEERED, fitted.coefficients.toArray())]
+    out = [(c, float(w), iv.get(c)) for c, w in zip(MODEL_NUMERIC, fitted.coefficients.toArray())]
     out.append(("__intercept__", float(fitted.intercept), None))
     return spark.createDataFrame(out, "feature string, coefficient double, iv double")

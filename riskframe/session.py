@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the library relies on: UTC wall clock, adaptive execution
 # with skew-join splitting, and Arrow for the few pandas-backed steps.
@@ -74,3 +75,11 @@ def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     if source is not None:
         name = f"{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return f"{root.rstrip('/')}/{app}/{name}"
+
+
+def stored(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
+    """Write a table that several steps read to a fresh working folder and read
+    it back: each step then scans only the columns it needs."""
+    path = f"{work_dir(df.sparkSession, name, source)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

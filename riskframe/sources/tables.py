@@ -62,6 +62,8 @@ SCHEMAS = {
 
 # Column roles in the transaction feed.
 NUMERIC_MEASURES = ["Amount", "Value"]
+MODEL_NUMERIC = ["total_transaction_amount", "avg_transaction_amount", "transaction_count", "std_transaction_amount",
+                 "transaction_hour", "transaction_day", "transaction_month", "transaction_year"]
 MODEL_CATEGORICALS = ["CurrencyCode", "CountryCode", "ProductCategory", "ChannelId", "PricingStrategy"]
 PROFILE_CATEGORICALS = ["ChannelId", "ProductCategory", "ProviderId", "PricingStrategy"]
 ID_COLUMNS = ["TransactionId", "BatchId", "CustomerId"]

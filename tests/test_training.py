@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.operators import training as tr
@@ -83,3 +84,20 @@ def test_grid_search_and_leaderboard_mechanics(planted):
     assert result.best == max(result.rows, key=lambda r: r[1])[0]
     with pytest.raises(ValueError):
         tr.leaderboard(["not_a_model"], planted, FEATURES)
+
+
+def test_saved_model_scores_requests_as_before_saving(spark, planted, tmp_path):
+    rows = planted.select(F.col("x1").alias("total_transaction_amount"), F.col("x2").alias("std_transaction_amount"),
+                          F.col("x3").alias("Amount"), F.lit(None).cast("double").alias("Value"), tr.LABEL)
+    model = tr.fit("logistic_regression", {"C": 1.0}, rows, rows.columns[:-1])
+    model.write().save(str(tmp_path / "model"))
+    # Made-up requests: the first two agree in all but the customer, the third lacks a figure.
+    fields = ", ".join(f"{f} double" for f in tr.REQUEST_INPUTS)
+    requests = spark.createDataFrame([(1, 7, 150.0, 1.0, 1.0, 0.2, *[None] * 4), (2, 8, 150.0, 1.0, 1.0, 0.2, *[None] * 4),
+                                      (3, 9, None, 1.0, 1.0, 0.2, *[None] * 4)], f"request_id long, CustomerId long, {fields}")
+    before = tr.score_requests(model, requests).orderBy("request_id").collect()
+    after = tr.score_requests(PipelineModel.load(str(tmp_path / "model")), requests).orderBy("request_id").collect()
+    assert before == after
+    first, second, third = after
+    assert first.risk_probability == second.risk_probability > third.risk_probability > 0
+    assert all(r.risk_label == int(r.risk_probability > 0.5) for r in after)
