@@ -129,8 +129,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, pe
     kind = texts.schema["id"].dataType.simpleString()
     lines = texts.select("id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         _describe(words), f"id {kind}, text_key bigint, line int, place int, n_words int, n_shingles int, name bigint")
-    # Smaller sets are this similar only if they are equal.
-    least = math.ceil(1 / (1 - percent / 100)) if percent < 100 else 2 ** 31 - 1
+    # The smallest n for which sets of n and n + 1 shingles can be linked; smaller ones are only if they are equal.
+    least = -(-percent // (100 - percent)) if percent < 100 else 2 ** 31 - 1
     holders = lines.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("n_shingles").alias("n_shingles")).checkpoint()
 
     keys = texts.select("text").mapInArrow(_bands(words, least, bands_for(percent / 100, recall)), "key bigint, name bigint")

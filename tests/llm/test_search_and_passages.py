@@ -63,3 +63,11 @@ def test_repeated_passages(spark):
         (1, 1, 1, 60, 1, True), (2, 0, 0, 60, 1, False), (3, 0, 0, 80, 3, True), (4, 2, 2, 80, 3, False), (5, 1, 3, 60, 5, True), (6, 0, 4, 60, 5, False)]
     assert repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
     assert 1 - (1 - 0.8 ** 3) ** bands_for(0.8, 0.999) >= 0.999
+
+
+def test_short_lines_with_one_word_added(spark):
+    """Lines of 4 and 5, and of 5 and 6 shingles share 80 % of them or more."""
+    for n in (8, 9):
+        line = " ".join(f"w{i}" for i in range(n))
+        docs = spark.createDataFrame([(1, line), (2, f"{line} more"), (3, "other words")], "doc_id bigint, text string")
+        assert sorted(map(tuple, repeated_passages(docs, least_words=n).select("doc_id", "n_words", "first_doc_id").collect())) == [(1, n, 1), (2, n + 1, 1)]
