@@ -103,6 +103,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hashes of all runs of `size` words of a sequence, each independent of its place."""
+    powers, inverse = _power_table(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:len(words)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverse[:max(len(words) - size + 1, 0)])
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of k words of each row and the limits of the rows among them.
 

@@ -60,7 +60,8 @@ def test_repeated_passages(spark):
     docs[11] = docs[1]
     found = repeated_passages(spark.createDataFrame([(*d, 0) for d in docs], "doc_id bigint, text string, line int")).collect()
     assert sorted(map(tuple, found)) == [
-        (1, 1, 1, 60, 1, True), (2, 0, 0, 60, 1, False), (3, 0, 0, 80, 3, True), (4, 2, 2, 80, 3, False), (5, 1, 3, 60, 5, True), (6, 0, 4, 60, 5, False)]
+        (1, 1, 1, 60, 1, True, 70, 130), (2, 0, 0, 60, 1, False, 0, 60), (3, 0, 0, 80, 3, True, 0, 80), (4, 2, 2, 80, 3, False, 12, 92),
+        (5, 1, 3, 60, 5, True, 5, 65), (6, 0, 4, 60, 5, False, 0, 60)]
     assert repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
     assert 1 - (1 - 0.8 ** 3) ** bands_for(0.8, 0.999) >= 0.999
 
@@ -71,3 +72,29 @@ def test_short_lines_with_one_word_added(spark):
         line = " ".join(f"w{i}" for i in range(n))
         docs = spark.createDataFrame([(1, line), (2, f"{line} more"), (3, "other words")], "doc_id bigint, text string")
         assert sorted(map(tuple, repeated_passages(docs, least_words=n).select("doc_id", "n_words", "first_doc_id").collect())) == [(1, n, 1), (2, n + 1, 1)]
+
+
+def test_equal_runs_of_words_within_different_lines(spark):
+    """Made-up documents: every window that another document holds is found, wherever lines break."""
+    rng = random.Random(5)
+    text = lambda n: [rng.choice("abcdefgh") + str(rng.randrange(500)) for _ in range(n)]
+    shared = [text(n) for n in (50, 49, 81, 300)]
+    docs = []
+    for i in range(40):
+        words = text(rng.randrange(90))
+        for part in rng.sample(shared, rng.randrange(3)):
+            cut = rng.choice([0, 0, 10])
+            words += part[cut:] + text(rng.randrange(1, 90))
+        docs.append((i, "".join(w + rng.choice([" "] * 60 + ["\n"]) for w in words)))
+    holders = {}
+    for i, t in docs:
+        words = t.split()
+        for a in range(len(words) - 49):
+            holders.setdefault(tuple(words[a:a + 50]), set()).add(i)
+    expected = {(i, w) for i, t in docs for words in [t.split()] for a in range(len(words) - 49)
+                if len(holders[tuple(words[a:a + 50])]) > 1 for w in range(a, a + 50)}
+    found = repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert len(expected) > 1000 and {(r.doc_id, w) for r in found for w in range(r.first_word, r.end_word)} == expected
+    for r in found:
+        line_of = [n for n, line in enumerate(dict(docs)[r.doc_id].split("\n")) for _ in line.split()]
+        assert (r.first_line, r.last_line, r.n_words) == (line_of[r.first_word], line_of[r.end_word - 1], r.end_word - r.first_word)
