@@ -1,10 +1,10 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed against the notices themselves.
 
-Everything runs in the JVM. A notice speaks of a licence, permission or
-copyright in some form (`NOTICE_WORDS`); such paragraphs become sparse counts of the words and
-word pairs that known notices use, a multinomial logistic regression gives each
-licence family's probability, and the paragraph is compared with the family's
-notices. What looks like a licence but matches none of them is `unknown`.
+Everything runs in the JVM. Every paragraph becomes sparse counts of the words
+and word pairs that known notices use, and a multinomial logistic regression
+gives each licence family's probability. A family is named if its probability
+reaches a threshold, set on notices that the regression has not seen, and the
+paragraph contains enough of one of its notices. Other notices are `unknown`.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ NOTICES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Distributed under GPLv3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
@@ -56,7 +57,28 @@ NOTICES = {
     ],
 }
 NONE, UNKNOWN = "none", "unknown"
-NOTICE_WORDS = r"(?i)licen[cs]|permission|permitted|redistribut|copyright"
+#: Any of these words stands for the others in a notice.
+OPENINGS = ["licensed", "released", "distributed"]
+#: Notices kept from the fit, of the families and of other licences, on which the threshold of `unknown` is set.
+HELD_OUT = [
+    ("Apache-2.0", "Distributed under the Apache License 2.0; see the file LICENSE."),
+    ("BSD-3-Clause", "This library is available under the BSD 3-Clause License."),
+    ("CC-BY-4.0", "The text is available under CC BY 4.0."),
+    ("CC-BY-NC-4.0", "The images are shared under a Creative Commons Attribution-NonCommercial 4.0 licence."),
+    ("CC-BY-SA-4.0", "Content is available under the Creative Commons Attribution-ShareAlike 4.0 License."),
+    ("GPL-3.0", "This package is distributed under the GNU General Public License version 3."),
+    ("MIT", "Distributed under the MIT license; see the file LICENSE."),
+    ("MPL-2.0", "This file is covered by the Mozilla Public License 2.0."),
+    (UNKNOWN, "Licensed under the Eclipse Public License, version 2.0."),
+    (UNKNOWN, "Released under the Artistic License 2.0."),
+    (UNKNOWN, "Distributed under the Boost Software License, Version 1.0."),
+    (UNKNOWN, "This project is released under the zlib license."),
+    (UNKNOWN, "Licensed under the European Union Public Licence."),
+    (UNKNOWN, "This work is licensed under the Open Software License, version 3."),
+    (UNKNOWN, "This software is proprietary; use is subject to the terms of a separate license."),
+]
+#: Paragraphs that may be notices are no examples of ordinary text. They are classified like all others.
+NOTICE_WORDS = r"(?i)licen[cs]|permission|permitted|redistribut|copyright|\bCC[ -]BY|\bA?GPL|\b(released|distributed|available) under\b"
 #: Documents (those with the smallest hashes of their id) whose paragraphs are examples of ordinary text.
 ORDINARY_DOCUMENTS = 100
 
@@ -78,7 +100,9 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 def _notices(spark) -> DataFrame:
     rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
-    return spark.createDataFrame(rows, "family string, text string").select("family", words(F.col("text")).alias("words"))
+    found = spark.createDataFrame(rows, "family string, text string").select(
+        "family", words(F.col("text")).alias("words"), F.explode(F.array(*map(F.lit, OPENINGS))).alias("opening"))
+    return found.select("family", F.transform("words", lambda w: F.when(w.isin(OPENINGS), F.col("opening")).otherwise(w)).alias("words")).distinct()
 
 
 class LicenceClassifier:
@@ -93,7 +117,10 @@ class LicenceClassifier:
         self.vectorizer.setBinary(True)
         cut = F.explode(F.concat(F.array(F.col("words")), F.transform(
             F.sequence(F.lit(1), F.size("words")), lambda i: F.filter("words", lambda w, at: at != i - 1))))
-        known = self.notices.select("family", cut.alias("words"))
+        # Without one word, a notice can be that of another family.
+        whole = self.notices.select(F.col("family").alias("owner"), F.col("words").alias("notice"))
+        known = self.notices.select("family", cut.alias("words")).join(
+            F.broadcast(whole), (F.col("words") == F.col("notice")) & (F.col("family") != F.col("owner")), "left_anti")
         ordinary = (paragraphs(docs.orderBy(F.xxhash64("id"), "id").limit(ORDINARY_DOCUMENTS))
                     .filter(~F.col("text").rlike(NOTICE_WORDS)).select(F.lit(NONE).alias("family"), words(F.col("text")).alias("words")))
         blank = spark.createDataFrame([(NONE, [w]) for w in ("the", "of", "this", "and", "to", "version", "work", "")], "family string, words array<string>")
@@ -104,28 +131,44 @@ class LicenceClassifier:
         examples = self.vectorizer.transform(examples).select("label", "features").cache()
         self.model: LogisticRegressionModel = regression.fit(examples)
         examples.unpersist()
+        self.least_probability = self._threshold(spark)
+
+    def _threshold(self, spark) -> float:
+        """The probability that best parts held-out notices given their right family from those of other licences."""
+        held_out = spark.createDataFrame(HELD_OUT, "truth string, text string").withColumn("words", words(F.col("text")))
+        scored = self._scored(held_out).select("truth", "family", "probability").collect()
+        right = [r.probability for r in scored if r.family == r.truth]
+        other = [r.probability for r in scored if r.truth == UNKNOWN and r.family != NONE]
+        values = sorted({0.0, 1.0, *right, *other})
+        middles = [(a + b) / 2 for a, b in zip(values, values[1:], strict=False)]
+        return max(middles, key=lambda t: sum(p >= t for p in right) + sum(p < t for p in other))
+
+    def _scored(self, lines: DataFrame) -> DataFrame:
+        """Add the likeliest family (or `none`) and its probability to rows with words."""
+        scored = self.model.transform(self.vectorizer.transform(lines.withColumn("grams", grams(F.col("words")))))
+        return (scored.withColumn("family", F.array(*map(F.lit, self.families))[F.col("prediction").cast("int")])
+                .withColumn("probability", F.array_max(vector_to_array("probability"))))
 
     def classify(self, lines: DataFrame, least_similarity: float) -> DataFrame:
         """Add licence, probability and similarity to (id, paragraph, text); ordinary paragraphs go."""
-        found = self.vectorizer.transform(lines.withColumn("words", words(F.col("text"))).withColumn("grams", grams(F.col("words"))))
-        scored = self.model.transform(found).filter("prediction > 0").withColumn("chances", vector_to_array("probability"))
-        scored = scored.select("id", "paragraph", "words", F.array(*map(F.lit, self.families))[F.col("prediction").cast("int")].alias("family"),
-                               F.array_max("chances").alias("probability"))
-        notices = self.notices.groupBy("family").agg(F.collect_list("words").alias("notices"))
-        similarity = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect("words", n)) / F.size(F.array_union("words", n))))
+        scored = (self._scored(lines.withColumn("words", words(F.col("text")))).filter("prediction > 0")
+                  .select("id", "paragraph", "grams", "family", "probability"))
+        notices = self.notices.groupBy("family").agg(F.collect_list(F.array_distinct(grams(F.col("words")))).alias("notices"))
+        similarity = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, "grams")) / F.size(n)))
+        sure = (F.col("similarity") >= least_similarity) & (F.col("probability") >= self.least_probability)
         return scored.join(F.broadcast(notices), "family").withColumn("similarity", similarity).select(
-            "id", "paragraph", F.when(F.col("similarity") >= least_similarity, F.col("family")).otherwise(UNKNOWN).alias("licence"),
-            "probability", "similarity")
+            "id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("licence"), "probability", "similarity")
 
 
 def find_licences(docs: DataFrame, least_similarity: float = 0.6, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for every paragraph (line) that holds a licence notice.
 
     Returns the id, paragraph (from 0), licence (a family of `NOTICES`, or
-    `unknown` if its notices share fewer than `least_similarity` of the joint
-    distinct words), probability of the family and similarity. Null and empty
-    texts hold none; repeated rows give repeated results.
+    `unknown` if the likeliest one is not sure enough or the paragraph holds less
+    than `least_similarity` of each of its notices), probability of the family
+    and similarity (the largest share of a notice's distinct words and word
+    pairs that the paragraph holds). Null and empty texts hold none; repeated
+    rows give repeated results.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    lines = paragraphs(texts.filter(F.col("text").rlike(NOTICE_WORDS))).filter(F.col("text").rlike(NOTICE_WORDS))
-    return LicenceClassifier(texts).classify(lines, least_similarity).withColumnRenamed("id", id_column)
+    return LicenceClassifier(texts).classify(paragraphs(texts), least_similarity).withColumnRenamed("id", id_column)
