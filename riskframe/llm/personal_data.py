@@ -4,8 +4,9 @@ Four kinds have a fixed form: e-mail addresses, IP addresses, card numbers and
 phone numbers. They are the seeds of a bootstrapped search. The words around
 each identifier-like token of the corpus are its contexts. Contexts and tokens
 form a graph; a context is trusted by the share of its tokens that are trusted,
-and a token by its best context, in a few rounds of joins. Tokens that have no
-fixed form but stand in trusted contexts, and look like the kind, are added.
+and a token by its best context, in a few rounds of joins. Tokens, and runs of
+neighbouring tokens, that have no fixed form but stand in trusted contexts are
+added; how much they look like the context's seeds weighs in their score.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"\s|\Z")
 _WORD = re.compile(r"\S+")
+#: Most neighbouring tokens that make up one identifier, as in a phone number written in groups.
+MOST_TOKENS = 5
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,10 +83,11 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
 
 
 def identifier_tokens(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str | None, int, int]]:
-    """The known spans, and every other token with a digit or @, stripped of outer punctuation."""
+    """The known spans, and every other token with a digit or @ and run of such tokens, stripped of outer punctuation."""
     taken = sorted((a, b) for _, a, b in known)
     yield from known
     at, i = 0, 0
+    run: list[int] = []  # starts of the neighbouring tokens up to here
     while mark := _MARK.search(text, at):
         while i < len(taken) and taken[i][1] <= mark.start():
             i += 1
@@ -95,18 +99,16 @@ def identifier_tokens(text: str, known: list[tuple[str, int, int]]) -> Iterator[
             start -= 1
         if i < len(taken):
             end = min(end, taken[i][0])
+        run = [*run, start][-MOST_TOKENS:] if run and text[at:start] == " " else [start]
         at = end
-        token = text[start:end]
-        left = len(token) - len(token.lstrip("\"'([{<=:;,.!?|*#$%&"))
-        right = len(token.rstrip("\"')]}>=:;,.!?|*#$%&"))
-        if left < right:
-            yield None, start + left, start + right
-
-
-def shape(token: str) -> str:
-    """Coarse look of a token: its kinds of characters and the magnitude of its length."""
-    kinds = ("a" if any(c.isalpha() for c in token) else "") + ("9" if any(c.isdigit() for c in token) else "")
-    return kinds + ("@" if "@" in token else "") + str(len(token).bit_length())
+        for first in run:
+            token = text[first:end]
+            left = len(token) - len(token.lstrip("\"'([{<=:;,.!?|*#$%&"))
+            right = len(token.rstrip("\"')]}>=:;,.!?|*#$%&"))
+            if left and token[left - 1] == "(" and ")" in token[left:right]:
+                left -= 1
+            if left < right:
+                yield None, first + left, first + right
 
 
 def contexts(text: str, start: int, end: int, reach: int = 60) -> list[str]:
@@ -120,7 +122,7 @@ def contexts(text: str, start: int, end: int, reach: int = 60) -> list[str]:
 def _find(batches):
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     tokens = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("token", pa.string()),
-                                 ("shape", pa.string()), ("contexts", pa.list_(pa.string()))]))
+                                 ("contexts", pa.list_(pa.string()))]))
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
             part = batch.slice(first, 500)
@@ -129,35 +131,58 @@ def _find(batches):
                 text = value.as_py() or ""
                 known = fixed_forms(text)
                 found.append([{"kind": k, "start": a, "end": b} for k, a, b in known])
-                seen.append([{"kind": k, "start": a, "end": b, "token": text[a:b], "shape": shape(text[a:b]), "contexts": contexts(text, a, b)}
+                seen.append([{"kind": k, "start": a, "end": b, "token": text[a:b], "contexts": contexts(text, a, b)}
                              for k, a, b in identifier_tokens(text, known)])
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(found, spans), pa.array(seen, tokens)],
                                              ["id", "text_key", "base", "tokens"])
 
 
+def look(token: Column) -> dict[str, Column]:
+    """Coarse look of a token: whether it has letters, digits and @, and the logarithm of its length."""
+    has = lambda pattern: token.rlike(pattern).cast("double")
+    return {"letters": has(r"\p{L}"), "digits": has("[0-9]"), "at": has("@"), "size": F.log2(F.length(token))}
+
+
+def likeness(token: Column) -> Column:
+    """From 0 to 1, how much a token looks like the seeds whose mean look is in the row."""
+    apart = {name: F.abs(value - F.col(f"seed_{name}")) for name, value in look(token).items()}
+    return F.greatest(F.lit(0.0), 1 - 0.2 * apart["letters"] - 0.2 * apart["digits"] - 0.6 * apart["at"] - apart["size"] / 3)
+
+
 def trusted_contexts(tokens: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
-    """(context, kind, shape, trust) of contexts whose tokens of one look are nearly all of one kind.
+    """(context, kind, trust, mean look of the seeds) of contexts whose tokens are nearly all of one kind.
 
-    `tokens` has token, kind (null: not known), shape and context. Trust is the
-    sum of the trust of the context's distinct tokens over their number plus
-    one; at least `support` of them must be of fixed form.
+    `tokens` has token, kind (null: not known) and context. Trust is the sum of
+    the trust of the context's distinct tokens over their number plus one, where
+    unknown tokens count by their likeness to the seeds; at least `support` of
+    the tokens must be of fixed form.
     """
-    edges = tokens.groupBy("context", "token", "shape").agg(F.max("kind").alias("kind")).checkpoint()
-    known = edges.filter("kind IS NOT NULL").select("token", "kind").distinct().withColumn("trust", F.lit(1.0))
-    sizes = edges.groupBy("context", "shape").agg(F.count("*").alias("size"))
-    trust, contexts = known, None
+    edges = tokens.groupBy("context", "token").agg(F.max("kind").alias("kind")).checkpoint()
+    known = edges.filter("kind IS NOT NULL")
+    seeds = (known.groupBy("context", "kind").agg(F.count("*").alias("seeds"), *(F.avg(v).alias(f"seed_{n}") for n, v in look(F.col("token")).items()))
+             .filter(F.col("seeds") >= support).withColumnRenamed("kind", "as_kind").checkpoint())
+    near = edges.join(seeds, "context").select("context", "as_kind", "token", "kind", F.when(F.col("kind").isNull(), likeness(F.col("token")))
+                                               .otherwise(1.0).alias("likeness")).checkpoint()
+    known = known.select("token", F.col("kind").alias("as_kind")).distinct().withColumn("trust", F.lit(1.0))
+    sizes = near.groupBy("context", "as_kind").agg(F.sum("likeness").alias("total"))
+    trust, trusted = known, None
     for _ in range(rounds):
-        held = (edges.drop("kind").join(trust, "token").groupBy("context", "shape", "kind")
-                .agg(F.sum("trust").alias("held"), F.count_if(F.col("trust") == 1.0).alias("seeds")))
-        contexts = (held.join(sizes, ["context", "shape"]).withColumn("trust", F.col("held") / (F.col("size") + 1))
-                    .filter((F.col("trust") >= confidence) & (F.col("seeds") >= support)).select("context", "kind", "shape", "trust").checkpoint())
-        learned = (edges.filter("kind IS NULL").drop("kind").join(contexts, ["context", "shape"])
-                   .groupBy("token", "kind").agg(F.max("trust").alias("trust")))
-        trust = known.union(learned.join(known, "token", "left_anti"))
-    return contexts
+        held = near.join(trust, ["token", "as_kind"]).groupBy("context", "as_kind").agg(F.sum(F.col("trust") * F.col("likeness")).alias("held"))
+        trusted = (held.join(sizes, ["context", "as_kind"]).withColumn("trust", F.col("held") / (F.col("total") + 1))
+                   .filter(F.col("trust") >= confidence).select("context", "as_kind", "trust").checkpoint())
+        learned = (near.filter("kind IS NULL").join(trusted, ["context", "as_kind"])
+                   .groupBy("token", "as_kind").agg(F.max(F.col("trust") * F.col("likeness")).alias("trust")))
+        trust = known.union(learned.join(known, ["token", "as_kind"], "left_anti"))
+    return trusted.join(seeds.drop("seeds"), ["context", "as_kind"])
+
+
+def without_overlaps(spans: Column) -> Column:
+    """Of spans (score, length, start, end, kind) the best ones, then the longest, that overlap no better one."""
+    return F.aggregate(F.reverse(F.array_sort(spans)), F.filter(spans, lambda s: F.lit(False)), lambda kept, s: F.when(
+        F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(s))))
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5, id_column: str = "doc_id",
+def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5, least_score: float = 0.5, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """Personal data of every whole text.
 
@@ -173,13 +198,17 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8
     span = "struct<kind:string,start:int,end:int>"
     found = texts.select("id", "text", F.md5("text").alias("text_key")).mapInArrow(
         _find, f"id {kind}, text_key string, base array<{span}>, "
-               "tokens array<struct<kind:string,start:int,end:int,token:string,shape:string,contexts:array<string>>>").checkpoint()
+               "tokens array<struct<kind:string,start:int,end:int,token:string,contexts:array<string>>>").checkpoint()
     tokens = (found.filter(F.size("tokens") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("tokens").alias("t"))
               .select("text_key", "t.*").withColumn("context", F.explode("contexts")).drop("contexts"))
-    trusted = trusted_contexts(tokens, rounds, confidence, support).withColumnRenamed("kind", "as_kind")
-    added = (tokens.filter("kind IS NULL").join(trusted, ["context", "shape"])
-             .groupBy("text_key", "start", "end").agg(F.max_by("as_kind", F.struct("trust", "as_kind")).alias("kind"))
-             .groupBy("text_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added")))
+    trusted = trusted_contexts(tokens, rounds, confidence, support)
+    score = F.col("trust") * likeness(F.col("token"))
+    added = (tokens.filter("kind IS NULL").join(trusted, "context").withColumn("score", score).filter(F.col("score") >= least_score)
+             .groupBy("text_key", "start", "end", "as_kind").agg(F.sum("score").alias("score"))
+             .groupBy("text_key").agg(F.collect_list(F.struct("score", (F.col("end") - F.col("start")).alias("length"), "start", "end",
+                                                              F.col("as_kind").alias("kind"))).alias("added"))
+             .select("text_key", F.transform(without_overlaps(F.col("added")), lambda s: F.struct(
+                 s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("added")))
     order = lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("place"), s["start"].alias("start"),
                                s["end"].alias("end"), s["kind"].alias("kind"))
     spans = F.transform(F.array_sort(F.transform(F.concat("base", "added"), order)),

@@ -50,3 +50,14 @@ def test_context_finds_identifiers_of_no_fixed_form(spark):
     clean = frame.withColumn("text_key", F.md5("text")).join(found.dropDuplicates(["text_key"]).select("text_key", "spans"), "text_key")
     assert {r.doc_id: r.t for r in clean.select("doc_id", redact(F.col("text"), F.col("spans")).alias("t")).collect()}[100] == "é please write to <email> soon"
     assert find_personal_data(frame.limit(0)).collect() == []
+
+
+def test_context_finds_other_formats_and_several_tokens(spark):
+    """Made-up numbers and addresses, written in other ways than the known ones around them."""
+    docs = [(i, f"text {i} you can call +1 (743) 555-{3000 + i} after lunch or write to user{i}@host{i}.example soon") for i in range(40)]
+    others = ["743-555-3824", "(743) 555-3824", "743 555 3824", "anna@intranet"]
+    odd = [(100 + i, f"you can call {t} after lunch" if i < 3 else f"or write to {t} soon") for i, t in enumerate(others)]
+    frame = spark.createDataFrame([*docs, *odd, (200, "you can call 12 after lunch")], "doc_id bigint, text string")
+    found = {r.doc_id: [(s.kind, dict(odd)[r.doc_id][s.start:s.end]) for s in r.spans] if r.doc_id < 200 else r.spans
+             for r in find_personal_data(frame).filter("doc_id >= 100").collect()}
+    assert found == {100: [("phone", others[0])], 101: [("phone", others[1])], 102: [("phone", others[2])], 103: [("email", others[3])], 200: []}
