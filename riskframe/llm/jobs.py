@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.chat import format_trees, linear_trees, read_loss, read_turns
+from riskframe.llm.collocations import collocations
 from riskframe.llm.decontamination import find_contamination
 from riskframe.llm.language_model import score_texts
+from riskframe.llm.lexical_search import ranked_search
 from riskframe.llm.licences import find_licences
+from riskframe.llm.mixing import plan_mix
 from riskframe.llm.near_duplicates import near_duplicates
 from riskframe.llm.neighbours import nearest_neighbours
 from riskframe.llm.personal_data import KINDS, find_personal_data
 from riskframe.llm.quality import figures_of, fit_quality
 from riskframe.llm.repeated_passages import repeated_passages
 from riskframe.llm.sentencepiece_codec import decode_ids, encode_texts
+from riskframe.operators.ranking import row_numbers
 from riskframe.session import ensure_checkpoint_dir
 from riskframe.sources.tables import read_table
 
@@ -98,3 +102,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that several documents hold."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of all sources of half as many words again as the documents hold, no document more than twice.
+
+    In order of their names, null last, the sources weigh 3, 1 and 2 in turn."""
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, data_dir, "documents")
+    sources = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("place") % 3 + 1).cast("int"))
+    weights = row_numbers(sources, [], ["unnamed", "source"], "place").select("source", weight.alias("weight"))
+    return plan_mix(docs, weights).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def phrases_of_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words most belong together."""
+    return collocations(read_table(spark, data_dir, "documents"))
