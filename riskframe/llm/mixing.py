@@ -44,22 +44,21 @@ def share_budget(sources: DataFrame, budget: float, most: int) -> DataFrame:
 def _thresholds(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source, the hash below which documents add up to ``rest`` words, as near as whole documents allow.
 
-    ``open`` rows of a source share the leading bits up to ``low``; each round
-    reads the next `STEP_BITS` bits, until one hash is left per source."""
-    bounds = sources.select("key", "rest", F.lit(0).cast("bigint").alias("low"))
+    Each round adds up words by the next `STEP_BITS` bits of the hash and keeps the
+    documents of the bucket in which the words run out, until that is one hash a source."""
+    left = sources.select("key", "rest")
     for shift in range(HASH_BITS - STEP_BITS, -1, -STEP_BITS):
-        inside = rows.join(bounds, "key").where(F.shiftright("hash", shift + STEP_BITS) == F.shiftright("low", shift + STEP_BITS))
-        buckets = inside.groupBy("key", F.shiftright("hash", shift).alias("bucket")).agg(
-            F.sum("size").alias("size"), F.min("hash").alias("first"), F.max("hash").alias("last"), F.first("rest").alias("rest"))
+        rows = rows.withColumn("bucket", F.shiftright("hash", shift))
+        buckets = rows.groupBy("key", "bucket").agg(
+            F.sum("size").alias("size"), F.min("hash").alias("first"), F.max("hash").alias("last")).join(left, "key")
         before = F.sum("size").over(Window.partitionBy("key").orderBy("bucket")) - F.col("size")
-        cut = (buckets.withColumn("before", before).where(F.col("before") <= F.col("rest"))
-               .groupBy("key").agg(F.max_by(F.struct("first", "last", "size", (F.col("rest") - F.col("before")).alias("rest")), "bucket").alias("b"))
+        cut = (buckets.withColumn("rest", F.col("rest") - before).where(F.col("rest") >= 0)
+               .groupBy("key").agg(F.max_by(F.struct("bucket", "first", "last", "size", "rest"), "bucket").alias("b"))
                .select("key", "b.*").checkpoint())
         if cut.where(F.col("first") != F.col("last")).isEmpty():
             break
-        bounds = cut.select("key", "rest", F.col("first").alias("low"))
-        rows = rows.join(bounds.select("key", "low"), "key").where(
-            F.shiftright("hash", shift) == F.shiftright("low", shift)).drop("low").checkpoint()
+        left = cut.select("key", "rest")
+        rows = rows.join(cut.select("key", "bucket"), ["key", "bucket"]).checkpoint()
     return cut.select("key", (F.col("first") + (2 * F.col("rest") >= F.col("size")).cast("int")).alias("threshold"))
 
 
