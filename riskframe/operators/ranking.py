@@ -55,14 +55,16 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
                     # previous batch is a prefix of this one.
                     first_group = np.logical_and.reduce(
                         [pdf[c].to_numpy() == k for c, k in zip(group_cols, carry_key)])
-                    cs.loc[first_group, sum_cols] = cs.loc[first_group, sum_cols] + carry
+                    for c in sum_cols:
+                        cs.loc[first_group, c] += carry[c]
                 carry_key = tuple(pdf[group_cols].iloc[-1])
             else:
                 cs = pdf[sum_cols].cumsum()
                 if carry is not None:
-                    cs = cs + carry
+                    for c in sum_cols:
+                        cs[c] += carry[c]
                 carry_key = ()
-            carry = cs.iloc[-1][sum_cols].to_numpy()
+            carry = {c: cs[c].iloc[-1] for c in sum_cols}  # by column, so whole numbers stay exact
             out = pdf.assign(_part=part)
             for c in sum_cols:
                 out[f"_local_{c}"] = cs[c].to_numpy()
