@@ -9,9 +9,8 @@ With S = C - D = sum over unordered row pairs of sign(da) * sign(db):
    (``applyInPandas``), S = n0 - n1 - n2 + n3 - 2 * (weighted inversions).
 4. Pairs in different chunks have sign(da) = sign(chunk difference). Points
    are range-partitioned on b; inside each partition Knight's algorithm on
-   (b, chunk) counts its pairs; pairs across b-partitions are Knight's S of
-   the small table of weights per (partition, chunk), whose size is bounded by
-   partitions x chunks.
+   (b, chunk) counts its pairs; pairs across b-partitions come from running
+   sums over the weights per (partition, chunk).
 
 T_a, T_b (tied pairs) and n0 come from plain aggregates. Per-task memory is
 bounded by ``chunk_points`` and the range-partition size on b (plus the
@@ -28,7 +27,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +94,24 @@ def knight_s(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> int:
 _S_SCHEMA = T.StructType([T.StructField("s", T.DecimalType(38, 0))])
 
 
+def _pairs_across(cells: DataFrame) -> DataFrame:
+    """S of pairs whose points lie in different partitions, from the weights m per (part, chunk).
+
+    Every b of an earlier partition is smaller. So a cell is concordant with the
+    rows of earlier partitions in lower chunks, and discordant with those in
+    higher ones: one running sum along the partitions of each chunk, then one
+    along the chunks of each partition."""
+    wide, first = "decimal(38,0)", Window.unboundedPreceding
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce(cells.agg(F.max("part")).scalar(), F.lit(0)))).alias("part")
+    grid = cells.select("chunk").distinct().select("chunk", parts).join(cells.select("part", "chunk", "m"), ["part", "chunk"], "left")
+    earlier = F.coalesce(F.sum("m").over(Window.partitionBy("chunk").orderBy("part").rowsBetween(first, -1)), F.lit(0)).cast(wide)
+    row = Window.partitionBy("part")
+    lower = F.coalesce(F.sum("earlier").over(row.orderBy("chunk").rowsBetween(first, -1)), F.lit(0)).cast(wide)
+    balance = 2 * F.col("lower") + F.col("earlier") - F.col("all")
+    sums = grid.withColumn("earlier", earlier).withColumns({"lower": lower, "all": F.sum("earlier").over(row).cast(wide)})
+    return sums.where(F.col("m") > 0).agg(F.sum((F.col("m").cast("decimal(19,0)") * balance.cast("decimal(19,0)")).cast(wide)).alias("s"))
+
+
 def kendall_tau_b(df: DataFrame, a: str, b: str, chunk_points: int = 500_000,
                   num_partitions: int | None = None) -> DataFrame:
     """One row: n (rows with both present), s = C - D, and tau_b (null below 2
@@ -144,15 +161,8 @@ def kendall_tau_b(df: DataFrame, a: str, b: str, chunk_points: int = 500_000,
     cells = ranged.sortWithinPartitions("b").mapInPandas(by_b, cells_schema).checkpoint(eager=True)
     dec = "decimal(38,0)"
 
-    def across(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Pairs from different b-partitions: every b of an earlier partition is
-        # smaller, so this is S over the cells with (partition, chunk) as the
-        # two coordinates; pairs inside one partition are tied in it and add 0.
-        s_cells = knight_s(pdf["part"].to_numpy(), pdf["chunk"].to_numpy(), pdf["m"].to_numpy())
-        return pd.DataFrame({"s": [Decimal(s_cells)]})
-
     s_local = cells.agg(F.sum("s").alias("s"))
-    s_cells = cells.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(across, _S_SCHEMA)
+    s_cells = _pairs_across(cells)
     n = points.agg(F.sum("w")).collect()[0][0] or 0
     t_a = per_a.agg(F.sum(F.col("wa").cast(dec) * (F.col("wa") - 1) / 2)).collect()[0][0] or 0
     t_b = points.groupBy("b").agg(F.sum("w").alias("wb")).agg(

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import money
 from riskframe.operators import customer as cust
 from riskframe.operators.features import feature_table
 from riskframe.operators.labels import ProxyLabel, proxy_label
-from riskframe.session import stored, work_dir
+from riskframe.session import ensure_checkpoint_dir, stored, work_dir
 from riskframe.sources.csv_io import write_csv
 from riskframe.sources.tables import read_transactions
 
@@ -85,3 +86,27 @@ def proxy_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = stored(cust.merge_target(table, labels, counts=counts), "proxy_label_build/labelled", data_dir)
     write_csv(labelled, work_dir(spark, "proxy_label_build/labelled_csv", source=data_dir))
     return labelled
+
+
+BACKTEST_CUTOFF = "2026-01-01 00:00:00"
+
+
+def proxy_label_backtest(spark: SparkSession, data_dir: str, cutoff: str = BACKTEST_CUTOFF) -> DataFrame:
+    """Label customers by their transactions up to the cut-off, and count what they
+    did afterwards. A summary per label is written beside it: if the label
+    predicts anything, high-risk customers come back less."""
+    ensure_checkpoint_dir(spark)
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    timed = cust.with_event_time(read_transactions(spark, data_dir)).where(F.col("event_time").isNotNull() & F.col("CustomerId").isNotNull())
+    history = cust.rfm(timed.where(F.col("event_time") < at), snapshot=at, time_col="event_time")
+    later = timed.where(F.col("event_time") >= at).groupBy("CustomerId").agg(
+        F.count(F.lit(1)).alias("later_count"), F.sum(money(F.col("Amount"))).cast("double").alias("later_amount"))
+    joined = proxy_label(history).customers.join(later, "CustomerId", "left").fillna(0, ["later_count", "later_amount"])
+    path = work_dir(spark, "proxy_label_backtest", source=data_dir)
+    joined.write.mode("overwrite").parquet(path + "/customers")
+    found = spark.read.parquet(path + "/customers")
+    found.groupBy("is_high_risk").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg((F.col("later_count") > 0).cast("int")).alias("share_returning"),
+        F.avg("later_count").alias("mean_later_count"), F.avg("later_amount").alias("mean_later_amount")).write.mode(
+        "overwrite").parquet(path + "/summary")
+    return found

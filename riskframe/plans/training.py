@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import training as tr
-from riskframe.operators.woe import WoeBinner, category_woe
+from riskframe.operators.woe import WoeBinner, category_woe, encode_category
 from riskframe.plans.labels import proxy_label_build
 from riskframe.session import ensure_checkpoint_dir, stored, work_dir
 from riskframe.sources.tables import MODEL_CATEGORICALS, MODEL_NUMERIC
@@ -159,6 +159,26 @@ def woe_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_woe(rows.unpivot([tr.LABEL], MODEL_CATEGORICALS, "feature", "value").withColumnRenamed(tr.LABEL, "label"))
 
 
+def woe_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categorical columns of all labelled and unlabelled transactions, each value
+    replaced by its Weight of Evidence against the proxy label. The fitted bins are
+    kept as a table, and the information value of every column as another."""
+    rows = proxy_label_build(spark, data_dir).select(
+        *KEYS, F.col(tr.LABEL).cast("int").alias(tr.LABEL), *[F.col(c).cast("string").alias(c) for c in MODEL_CATEGORICALS])
+    base = work_dir(spark, "woe_encode_categories", source=data_dir)
+    long_rows = rows.unpivot([tr.LABEL], MODEL_CATEGORICALS, "feature", "value").withColumnRenamed(tr.LABEL, "label")
+    category_woe(long_rows).write.mode("overwrite").parquet(base + "/bins")
+    bins = spark.read.parquet(base + "/bins")
+    seen = bins.agg(F.sum("events").alias("events"), F.sum("non_events").alias("non_events")).first()
+    if not seen["events"] or not seen["non_events"]:
+        raise ValueError("Weight of Evidence needs a label with exactly two values")
+    ranked = bins.groupBy("feature").agg(F.max("iv").alias("information_value")).orderBy(F.desc("information_value"), "feature")
+    ranked.coalesce(1).write.mode("overwrite").parquet(base + "/information_value")
+    for column in MODEL_CATEGORICALS:
+        rows = encode_category(rows, bins, column, f"{column}_woe")
+    return rows.select(*KEYS, tr.LABEL, *[F.col(f"{c}_woe").alias(c) for c in MODEL_CATEGORICALS])
+
+
 def _fit_feature_woe(rows: DataFrame):
     long_rows = rows.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in MODEL_NUMERIC])).alias("f"),

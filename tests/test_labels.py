@@ -7,6 +7,7 @@ import pandas as pd
 
 from riskframe.operators import customer as cust
 from riskframe.operators.labels import RFM_COLUMNS, proxy_label
+from riskframe.plans.labels import proxy_label_backtest, proxy_target
 from riskframe.sources.tables import read_transactions
 
 FIXTURE = [
@@ -57,3 +58,34 @@ def test_kmeans_fixed_point_and_partition_invariance(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     second = second.sort_values("CustomerId").reset_index(drop=True)
     pd.testing.assert_frame_equal(first, second, check_dtype=False)
+
+
+def _made_up_feed(spark, later):
+    """Made-up feed: three kinds of customers before the cut-off, and `later` transactions after it."""
+    before = [(c, "2025-12-%02d 10:00:00" % (1 + c % 3 * 12 + i), 10.0 ** (c % 3) * (1 + c)) for c in range(9) for i in range(1 + c % 3)]
+    rows = before + later + [(None, "2025-12-05 10:00:00", 1.0), (77, "not a time", 5.0), (3, "2025-12-31T23:59:59Z", float("nan"))]
+    rows = [(i, c, t, a, None) for i, (c, t, a) in enumerate(rows)]
+    return spark.createDataFrame(rows, "TransactionId bigint, CustomerId bigint, TransactionStartTime string, Amount double, ingested_at timestamp")
+
+
+def test_backtest_of_the_label(spark, tmp_path):
+    later = [(1, "2026-01-01 00:00:00", 5.0), (1, "2026-01-09 08:00:00", 2.5), (50, "2026-01-02", 9.0)]
+    results = []
+    for name, rows in (("with", later), ("without", [])):
+        _made_up_feed(spark, rows).write.parquet(str(tmp_path / name / "transactions.parquet"))
+        results.append({r.CustomerId: r for r in proxy_label_backtest(spark, str(tmp_path / name)).collect()})
+    found, without = results
+    assert set(found) == set(without) == set(range(9))
+    assert (found[1].later_count, found[1].later_amount) == (2, 7.5) and found[2].later_count == 0
+    assert all((r.recency, r.frequency, r.monetary, r.cluster, r.is_high_risk) == tuple(without[c])[1:6] for c, r in found.items())
+    assert (found[3].frequency, found[3].recency, found[3].monetary) == (2, 0, 4.0)
+    assert _fixed_point_holds(pd.DataFrame([r.asDict() for r in found.values()]))
+
+
+def test_proxy_label_reaches_every_transaction(spark, tmp_path):
+    """The made-up customers that spend least often and least are the high-risk ones, on each of their rows."""
+    _made_up_feed(spark, []).write.parquet(str(tmp_path / "transactions.parquet"))
+    rows = proxy_target(spark, str(tmp_path)).collect()
+    assert len(rows) == 21 and all(r.is_high_risk is None for r in rows if r.CustomerId in (None, 77))
+    by_kind = {c % 3: {r.is_high_risk for r in rows if r.CustomerId == c} for c in range(3)}
+    assert by_kind[0] == {1} and by_kind[2] == {0}
