@@ -12,14 +12,13 @@ Two patterns:
   standard deviation (Chan, Golub and LeVeque's pairwise update), so a new
   batch's partials combine with the stored state without rereading history.
 
-``CommitLog`` records every committed batch; a state version is only used once
-its commit rows exist, so a run that stops after writing state but before
-committing is redone rather than counted twice.
+``BucketedTable`` keeps such a table between runs.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +48,10 @@ def batch_partials(tx: DataFrame, key: str = "CustomerId", amount: str = "Amount
         F.max(batch_col).alias("last_batch_id")).withColumnRenamed(key, "CustomerId")
 
 
-def merge_partials(state: DataFrame, delta: DataFrame) -> DataFrame:
+def merge_partials(state: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Combine two partial tables (full outer join on the customer)."""
+    if state is None:
+        return delta
     a, b = state.alias("a"), delta.alias("b")
     j = a.join(b, F.col("a.CustomerId") == F.col("b.CustomerId"), "full_outer")
     na, nb = F.coalesce(F.col("a.n"), F.lit(0)), F.coalesce(F.col("b.n"), F.lit(0))
@@ -84,34 +85,60 @@ def partials_to_features(state: DataFrame) -> DataFrame:
         "last_batch_id")
 
 
-class CommitLog:
-    """An append-only table with one row per committed batch: its id, the step that
-    committed it and the folder of the state rows which that step wrote."""
+class BucketedTable:
+    """A table with one row per key, kept up to date from ingest batches.
 
-    SCHEMA = T.StructType([T.StructField("BatchId", T.LongType()), T.StructField("step", T.LongType()),
-                           T.StructField("version", T.StringType())])
+    Keys are dealt to hash buckets. An update reads and writes only the buckets
+    that new batches touch, in a folder of its own; then one file of the log
+    records the batches and the new places of the buckets, whole or not at all.
+    A run that stops before that is done again, and a batch that comes late is
+    merged when it comes. One task writes a bucket, so their number
+    (``riskframe.table.buckets``, 32 by default) should grow with the table; each
+    number has a table of its own."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    LOG = T.StructType([T.StructField("step", T.LongType()), T.StructField("version", T.StringType()),
+                        T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
 
-    def rows(self) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.key = spark, key
+        self.buckets = int(spark.conf.get("riskframe.table.buckets", "32"))
+        self.path = f"{path}/{self.buckets}-buckets"
+
+    def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+            return self.spark.read.schema(self.LOG).parquet(f"{self.path}/log")
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], self.SCHEMA)
-
-    def steps(self) -> list[tuple[int, str, int]]:
-        """(step, version, largest batch) of every step, in order."""
-        return [tuple(r) for r in self.rows().groupBy("step", "version").agg(F.max("BatchId")).orderBy("step").collect()]
-
-    def commit(self, batches: DataFrame, step: int, version: str) -> None:
-        """Record all ids of ``batches`` at once: one file, written whole or not at all."""
-        rows = batches.select("BatchId", F.lit(step).cast("bigint").alias("step"), F.lit(version).alias("version"))
-        rows.coalesce(1).write.mode("append").parquet(self.path)
-
-
-def new_version() -> str:
-    return uuid.uuid4().hex[:16]
-
+            return self.spark.createDataFrame([], self.LOG)
+
+    def rows(self, buckets: set[int] | None = None) -> DataFrame | None:
+        """The current rows, of some buckets if given; None before the first update of these."""
+        places = self.log().where(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.max_by("version", "step").alias("version"))
+        paths = [f"{self.path}/rows/version={r['version']}/bucket={r['bucket']}" for r in places.collect()
+                 if buckets is None or r["bucket"] in buckets]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", f"{self.path}/rows").parquet(*paths).drop("version", "bucket")
+
+    def update(self, feed: DataFrame, summarise: Callable[[DataFrame], DataFrame],
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame], batch: str = "BatchId") -> DataFrame:
+        """Merge all batches of ``feed`` that are not in the log yet, and return the table.
+
+        ``summarise`` turns feed rows into keyed rows; ``merge`` joins these to the
+        current rows (None for none) and leaves one row per key."""
+        done = self.log().where(F.col("batch").isNotNull()).select(F.col("batch").alias(batch)).distinct()
+        pending = feed.join(done, batch, "left_anti")
+        changes = summarise(pending)
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = {r[0] for r in changes.select(bucket).distinct().collect()}
+        if not touched:
+            current = self.rows()
+            return merge(None, changes) if current is None else current
+        version, step = "v" + uuid.uuid4().hex[:16], (self.log().agg(F.max("step")).first()[0] or 0) + 1
+        merged = merge(self.rows(touched), changes).withColumn("bucket", bucket).repartition("bucket")
+        merged.write.partitionBy("bucket").parquet(f"{self.path}/rows/version={version}")
+        batches = pending.select(F.lit(step).cast("bigint"), F.lit(version), batch, F.lit(None).cast("int")).distinct()
+        places = self.spark.createDataFrame([(step, version, None, b) for b in sorted(touched)], self.LOG)
+        places.union(batches).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        return self.rows()

@@ -7,71 +7,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.incremental import (CommitLog, batch_partials, merge_latest, merge_partials,
-                                             new_version, partials_to_features)
-from riskframe.session import work_dir
+from riskframe.operators.incremental import (BucketedTable, batch_partials, merge_latest, merge_partials,
+                                             partials_to_features)
+from riskframe.session import state_dir
 from riskframe.sources.tables import TRANSACTIONS_SCHEMA, read_transactions, stream_path
 from riskframe.streaming.customer_rfm import current_rfm, run_rfm_stream
 
 RFM_STREAM_SNAPSHOT = "2026-02-01 00:00:00"
 
 
-def merge_batch_into(spark: SparkSession, target_dir: str, current: str | None, batch: DataFrame) -> str:
-    """Merge one batch into the versioned target; returns the new version's path."""
-    target = spark.read.parquet(current) if current else None
-    merged = merge_latest(target, batch, "TransactionId", "ingested_at")
-    path = f"{target_dir}/v={new_version()}"
-    merged.write.mode("overwrite").parquet(path)
-    return path
-
-
 def transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per TransactionId: its latest delivered version. The feed's
-    batches are merged into a target table keyed by id."""
-    target_dir = work_dir(spark, "transactions_dedup", source=data_dir)
-    current = merge_batch_into(spark, target_dir, None, read_transactions(spark, data_dir))
-    return spark.read.parquet(current).select(*TRANSACTIONS_SCHEMA.fieldNames())
-
-
-def update_customer_features(spark: SparkSession, tx: DataFrame, state_dir: str) -> DataFrame:
-    """Fold all batches that are not committed yet into the stored state and
-    return it. Only customers of those batches are written; each customer's row
-    of the latest step counts. Every BatchId is recorded once, so a stopped run
-    resumes without double counting."""
-    log = CommitLog(spark, f"{state_dir}/commits")
-    steps = log.steps()
-    pending = tx.where(F.col("BatchId") > steps[-1][2]) if steps else tx
-    delta = batch_partials(pending)
-    state = _current_state(spark, steps, delta)
-    if pending.isEmpty():
-        return state
-    touched = state.join(delta.select("CustomerId"), "CustomerId", "left_semi")
-    step, path = len(steps) + 1, f"{state_dir}/state/v={new_version()}"
-    merge_partials(touched, delta).withColumn("step", F.lit(step)).write.parquet(path)
-    log.commit(pending.select("BatchId").distinct(), step, path)
-    return _current_state(spark, log.steps(), delta)
+    """One row per TransactionId: its latest delivered version. Batches that the
+    target table does not hold yet are merged into it."""
+    target = BucketedTable(spark, state_dir(spark, "transactions_dedup", data_dir), "TransactionId")
+    current = target.update(read_transactions(spark, data_dir), lambda rows: rows,
+                            lambda known, new: merge_latest(known, new, "TransactionId", "ingested_at"))
+    return current.select(*TRANSACTIONS_SCHEMA.fieldNames())
 
 
-def _current_state(spark: SparkSession, steps: list[tuple[int, str, int]], like: DataFrame) -> DataFrame:
-    """Each customer's row from the latest step that wrote it; an empty table like ``like`` before the first."""
-    if not steps:
-        return spark.createDataFrame([], like.schema)
-    rows = spark.read.parquet(*[version for _, version, _ in steps])
-    latest = rows.groupBy("CustomerId").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "CustomerId"]), "step").alias("r"))
-    return latest.select("CustomerId", "r.*").drop("step")
+def update_customer_features(spark: SparkSession, tx: DataFrame, path: str) -> DataFrame:
+    """Fold all batches that are not committed yet into the stored state and return it."""
+    return BucketedTable(spark, path, "CustomerId").update(tx, batch_partials, merge_partials)
 
 
 def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer aggregates maintained by merging ingest batches; equal to a full
-    recompute after the last batch."""
-    state_dir = work_dir(spark, "incremental_customer_features", source=data_dir)
-    return partials_to_features(update_customer_features(spark, read_transactions(spark, data_dir), state_dir))
+    recompute after the last batch, in whatever order batches come."""
+    path = state_dir(spark, "incremental_customer_features", data_dir)
+    return partials_to_features(update_customer_features(spark, read_transactions(spark, data_dir), path))
 
 
 def customer_rfm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through a stateful per-customer aggregation, upserting
     changed customers; return the current RFM against the fixed snapshot."""
-    base = work_dir(spark, "customer_rfm_stream", source=data_dir)
+    base = state_dir(spark, "customer_rfm_stream", data_dir)
     run_rfm_stream(spark, stream_path(data_dir, "transactions"), TRANSACTIONS_SCHEMA, sink=base + "/rfm",
                    checkpoint=base + "/checkpoint")
     snapshot = F.lit(RFM_STREAM_SNAPSHOT).cast("timestamp_ntz")

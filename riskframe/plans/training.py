@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import training as tr
 from riskframe.operators.woe import WoeBinner, category_woe, encode_category
 from riskframe.plans.labels import proxy_label_build
-from riskframe.session import ensure_checkpoint_dir, stored, work_dir
+from riskframe.session import ensure_checkpoint_dir, state_dir, stored, work_dir
 from riskframe.sources.tables import MODEL_CATEGORICALS, MODEL_NUMERIC
 
 ID_COLUMNS = ["TransactionId", "BatchId", "CustomerId"]
@@ -128,7 +128,7 @@ def train_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
         holdout[r["model_name"]] = tr.metrics_row(scored)
         r["holdout_roc_auc"] = holdout[r["model_name"]]["roc_auc"]
     best = next(r["model_name"] for r in board if r["is_best"])
-    base = work_dir(spark, "train_select_model", source=data_dir)
+    base = state_dir(spark, "train_select_model", data_dir)
     models[best].write().overwrite().save(base + "/best_model")
     columns = [("model_name", "string"), ("params", "string"), ("accuracy", "double"), ("precision", "double"),
                ("recall", "double"), ("f1", "double"), ("roc_auc", "double"), ("holdout_roc_auc", "double"),
@@ -142,7 +142,7 @@ def train_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The best model as `train_select_model` saved it; without a saved one, training runs first."""
-    base = work_dir(spark, "train_select_model", source=data_dir)
+    base = state_dir(spark, "train_select_model", data_dir)
     try:
         spark.read.parquet(base + "/leaderboard")  # written after the model
     except AnalysisException as error:

@@ -77,6 +77,16 @@ def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     return f"{root.rstrip('/')}/{app}/{name}"
 
 
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A folder for what a job must find again in a later application: stream
+    checkpoints and sinks, merged tables, the saved model. It lasts only under
+    ``riskframe.work.dir``; without that setting it is the application's own."""
+    root = spark.conf.get("riskframe.work.dir", None)
+    if not root:
+        return work_dir(spark, name, source)
+    return f"{root.rstrip('/')}/state/{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def stored(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
     """Write a table that several steps read to a fresh working folder and read
     it back: each step then scans only the columns it needs."""

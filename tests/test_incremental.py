@@ -3,21 +3,26 @@ and stream restarts without loss or duplicates."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
+import subprocess
+import sys
 import tempfile
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.customer import customer_aggregates, rfm
-from riskframe.operators.incremental import (CommitLog, batch_partials, merge_latest, new_version,
-                                             partials_to_features)
+from riskframe.operators.incremental import BucketedTable, batch_partials, merge_latest, partials_to_features
 from riskframe.operators.scoring import Scorecard
-from riskframe.plans.incremental import customer_rfm_stream, update_customer_features
+from riskframe.plans.incremental import customer_rfm_stream, transactions_dedup, update_customer_features
 from riskframe.plans.scoring import score_stream, validated_requests
+from riskframe.session import state_dir
 from riskframe.sources.tables import SCORE_REQUESTS_SCHEMA, TRANSACTIONS_SCHEMA, read_table, read_transactions, table_path
 from riskframe.streaming.customer_rfm import current_rfm, run_rfm_stream
 from riskframe.streaming.scoring import read_scores, run_scoring_stream
@@ -50,27 +55,85 @@ def _close_frames(a: pd.DataFrame, b: pd.DataFrame):
     pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9, atol=1e-6)
 
 
-def test_resume_without_double_counting(spark, small_dir):
+def test_late_batches_and_stopped_runs_count_once(spark, small_dir):
     tx = read_transactions(spark, small_dir)
-    state_dir = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
+    path = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
     batches = sorted(r[0] for r in tx.select("BatchId").distinct().collect())
-    first = tx.where(F.col("BatchId") <= batches[len(batches) // 2])
-    update_customer_features(spark, first, state_dir)
-    # State written but never committed (a stop mid-step) must be ignored on resume.
-    batch_partials(tx).withColumn("step", F.lit(2)).write.parquet(f"{state_dir}/state/v={new_version()}")
-    update_customer_features(spark, tx, state_dir)
-    state = update_customer_features(spark, tx, state_dir)
-    log = CommitLog(spark, f"{state_dir}/commits")
-    assert sorted(r.BatchId for r in log.rows().collect()) == batches
-    steps = log.steps()
-    assert [s[0] for s in steps] == [1, 2]
-    later = tx.where(F.col("BatchId") > steps[0][2]).where("CustomerId IS NOT NULL").select("CustomerId").distinct()
-    assert spark.read.parquet(steps[1][1]).count() == later.count()
+    late = F.col("BatchId").isin(batches[1::3])
+    update_customer_features(spark, tx.where(~late), path)
+    # Rows written but never put in the log (a stop mid-step) must be ignored on resume.
+    table = BucketedTable(spark, path, "CustomerId")
+    batch_partials(tx).withColumn("bucket", F.lit(1)).write.partitionBy("bucket").parquet(f"{table.path}/rows/version=stopped")
+    update_customer_features(spark, tx, path)
+    state = update_customer_features(spark, tx, path)
+    log = table.log().where("batch IS NOT NULL").collect()
+    assert sorted(r.batch for r in log) == batches and {r.step for r in log} == {1, 2}
     got = partials_to_features(state).drop("last_batch_id").toPandas()
     full = customer_aggregates(tx).toPandas()
     _close_frames(got[full.columns], full)
 
 
+def test_dedup_rewrites_only_touched_buckets(spark, tmp_path):
+    """Made-up feed: a second delivery with one correction and one new id."""
+    def deliver(name, rows):
+        full = spark.createDataFrame(rows, "TransactionId bigint, BatchId bigint, Amount double, ingested_at timestamp")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTIONS_SCHEMA if f.name not in full.columns]
+        full.select("*", *missing).write.mode("append").parquet(str(tmp_path / "transactions.parquet"))
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    deliver("first", [(i, 1, float(i), at(1)) for i in range(500)])
+    assert transactions_dedup(spark, str(tmp_path)).count() == 500
+    deliver("second", [(7, 3, 70.0, at(3)), (900, 3, 9.0, at(3))])
+    assert transactions_dedup(spark, str(tmp_path)).count() == 501
+    deliver("late", [(7, 2, -1.0, at(2)), (8, 2, 80.0, at(2))])
+    found = {r.TransactionId: r.Amount for r in transactions_dedup(spark, str(tmp_path)).collect()}
+    assert (len(found), found[7], found[8], found[900]) == (501, 70.0, 80.0, 9.0)
+    table = BucketedTable(spark, state_dir(spark, "transactions_dedup", str(tmp_path)), "TransactionId")
+    before = table.log().count()
+    transactions_dedup(spark, str(tmp_path))
+    assert table.log().count() == before
+    places = table.log().where("bucket IS NOT NULL").groupBy("step").count().orderBy("step").collect()
+    assert [r["count"] for r in places][1:] == [2, 2] and places[0]["count"] == table.buckets
+
+
+APPLICATION = """
+import sys
+from pyspark.sql import functions as F
+from riskframe.plans.incremental import customer_rfm_stream, incremental_customer_features
+from riskframe.plans.scoring import score_stream
+from riskframe.session import build_session
+data, work = sys.argv[1:]
+spark = build_session("local[2]", shuffle_partitions=2, extra={"riskframe.work.dir": work, "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1"})
+rows = score_stream(spark, data).select("request_id")
+rfm = customer_rfm_stream(spark, data).agg(F.sum("frequency")).first()[0]
+features = incremental_customer_features(spark, data).agg(F.sum("transaction_count")).first()[0]
+print("FOUND", rows.count(), rows.distinct().count(), rfm, features)
+"""
+
+
+def test_a_second_application_goes_on_where_the_first_stopped(small_dir, tmp_path):
+    """Both streams and the incremental table run in two applications, with more files for the second."""
+    results = []
+    for part in range(2):
+        feed = pq.read_table(table_path(small_dir, "transactions"))
+        early = pc.less(feed["BatchId"], sorted(feed["BatchId"].to_pylist())[feed.num_rows // 2])  # batches arrive whole
+        tables = {"transactions": [feed.filter(early), feed.filter(pc.invert(early))],
+                  "score_requests": _split_files(table_path(small_dir, "score_requests"), "received_at", 2),
+                  "scorecard": [pq.read_table(table_path(small_dir, "scorecard"))]}
+        for name, pieces in tables.items():
+            os.makedirs(tmp_path / f"{name}.parquet", exist_ok=True)
+            if part < len(pieces):
+                pq.write_table(pieces[part], tmp_path / f"{name}.parquet" / f"part-{part}.parquet")
+        run = subprocess.run([sys.executable, "-c", APPLICATION, str(tmp_path), str(tmp_path / "work")], capture_output=True, text=True,
+                             check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+        results.append([int(x) for x in re.search("FOUND (.*)", run.stdout)[1].split()])
+    customers = pq.read_table(table_path(small_dir, "transactions"))["CustomerId"]
+    assert results[0][2] < results[1][2] == results[1][3] == len(customers) - customers.null_count
+    assert results[0][0] < results[1][0] == results[1][1]
+    for name in ("score_stream", "customer_rfm_stream"):
+        offsets = list((tmp_path / "work" / "state" / name).glob("*/checkpoint/commits/[0-9]*"))
+        assert len(offsets) == 2
+
+
 def test_empty_feed_gives_an_empty_table(spark, small_dir):
     state_dir = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
     state = update_customer_features(spark, read_transactions(spark, small_dir).limit(0), state_dir)
