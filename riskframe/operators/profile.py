@@ -267,27 +267,41 @@ def histogram(long_df: DataFrame, bins: int = 50) -> DataFrame:
 
 def kde(long_df: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid over each column's range, with
-    bandwidth s * n^(-1/5). Values are first collapsed to distinct values with
-    counts; each distinct value then adds its weighted kernel to every grid
-    point, summed by a partial aggregate keyed by (column, point)."""
-    v = F.col("value")
+    bandwidth h = s * n^(-1/5).
+
+    With z = (x - c) / h and t = (v - c) / h for the centre c of a box, the kernel
+    of a value v at x is exp(-z^2 / 2) * exp(-t^2 / 2) * exp(z t). Boxes are h / 64
+    wide, and kernels vanish in doubles beyond |z| = 39, so |z t| < 0.31 and ten
+    terms of the last factor's series leave a relative error below 1e-11. Each box
+    therefore keeps ten sums over its values, and the grid points read these sums
+    instead of every value."""
+    v, terms, width = F.col("value"), 10, 1 / 64
     stats = (long_df.groupBy("column_name")
              .agg(F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_min"),
                   F.max(v).alias("_max"))
              .where((F.col("_n") >= 2) & (F.col("_s") > 0))
              .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
-    counts = value_counts_long(long_df)
+    place = (v - F.col("_min")) / F.col("_h")
+    boxed = (long_df.where(v.isNotNull()).join(F.broadcast(stats), "column_name")
+             .withColumn("box", F.floor(place / width)).withColumn("t", place - (F.col("box") + 0.5) * width))
+    weight, sums = F.exp(-0.5 * F.col("t") * F.col("t")), []
+    for k in range(terms):
+        sums.append(F.sum(weight).alias(f"_{k}"))
+        weight = weight * F.col("t") / (k + 1)
+    boxes = boxed.groupBy("column_name", "box").agg(*sums)
     step = (F.col("_max") - F.col("_min")) / (points - 1)
-    spread = (counts.join(F.broadcast(stats), "column_name")
-              .select("column_name", "value", "cnt", "_min", "_h", step.alias("_step"),
-                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")))
-    x = F.col("_min") + F.col("point") * F.col("_step")
-    z = (x - F.col("value")) / F.col("_h")
-    sums = spread.groupBy("column_name", "point").agg(F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("_k"))
+    spread = (boxes.join(F.broadcast(stats), "column_name")
+              .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+              .withColumn("z", F.col("point") * step / F.col("_h") - (F.col("box") + 0.5) * width).where(F.abs("z") < 39))
+    series = F.col(f"_{terms - 1}")
+    for k in reversed(range(terms - 1)):
+        series = series * F.col("z") + F.col(f"_{k}")
+    sums = spread.groupBy("column_name", "point").agg(F.sum(F.exp(-0.5 * F.col("z") * F.col("z")) * series).alias("_k"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return (sums.join(F.broadcast(stats), "column_name")
-            .select("column_name", F.col("point").cast("int").alias("point"),
-                    (F.col("_min") + F.col("point") * step).alias("x"), (F.col("_k") / norm).alias("density")))
+    return grid.join(sums, ["column_name", "point"], "left").select(
+        "column_name", F.col("point").cast("int").alias("point"), (F.col("_min") + F.col("point") * step).alias("x"),
+        (F.coalesce("_k", F.lit(0.0)) / norm).alias("density"))
 
 
 def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
