@@ -99,7 +99,7 @@ def exact_cosine(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (rows * query).sum(1) / (np.sqrt((rows * rows).sum(1)) * np.sqrt((query * query).sum()))
 
 
-def _search(shared, k: int, visit: float):
+def _search(shared, k: int, visit: float, own: int):
     def run(table: pa.Table) -> pa.Table:
         index = shared.value
         is_query = np.array(table["query"].to_pylist())
@@ -108,7 +108,7 @@ def _search(shared, k: int, visit: float):
         rows, row_ids = vectors[~is_query], ids[~is_query]
         out: list[tuple[int, int, float]] = []
         if len(queries) and len(rows):
-            wanted = index.visited(queries, visit * index.sizes.sum())
+            wanted = index.visited(queries, max(visit * index.sizes.sum(), k + own))
             cell = index.cells(rows)
             order = np.argsort(cell, kind="stable")
             limits = np.searchsorted(cell[order], np.arange(len(index.sizes) + 1))
@@ -174,7 +174,8 @@ def nearest_neighbours(table: DataFrame, every: int = 50, k: int = 5, visit: flo
     every_block = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     both = (rows.select("id", "vector", F.lit(False).alias("query"), block(row_blocks).alias("i")).withColumn("j", every_block(query_blocks))
             .union(asked.select("id", "vector", F.lit(True).alias("query"), every_block(row_blocks).alias("i")).withColumn("j", block(query_blocks))))
-    found = both.groupBy("i", "j").applyInArrow(_search(shared, k, visit), "query_id bigint, id bigint, score double")
+    own = rows.groupBy("id").count().agg(F.max("count")).first()[0]  # rows of one id, which are no candidates of their own
+    found = both.groupBy("i", "j").applyInArrow(_search(shared, k, visit, own), "query_id bigint, id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))

@@ -46,6 +46,11 @@ def test_few_rows_and_empty_table(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 1.0], "")], VECTORS)
     assert [tuple(r)[:3] for r in nearest_neighbours(few).collect()] == [(0, 1, 1)]
     assert nearest_neighbours(few.limit(0)).collect() == []
+    rng = np.random.default_rng(3)
+    for n in (4, 5, 6, 7):
+        rows = spark.createDataFrame([(i, rng.normal(size=4).tolist(), "") for i in range(n)], VECTORS)
+        found = [r.vec_id for r in nearest_neighbours(rows).collect()]
+        assert set(found) <= set(range(1, n)) and len(found) == min(5, n - 1)
 
 
 def test_repeated_passages(spark):
