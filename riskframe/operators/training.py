@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators.evaluation import classification_metrics, roc_auc
+from riskframe.operators.logistic import Scaling, fit_folds, held_out_scores
 from riskframe.operators.preprocess import MedianImputer, PopulationScaler
 from riskframe.operators.sampling import stratified_folds, stratified_split
 
@@ -162,18 +163,22 @@ def grid_search_all(families: Sequence[str], folded: DataFrame, features: Sequen
     """Mean exact AUC over k folds for each family and grid point; the best
     point of each family is refit on all rows. Preprocessing is fitted once
     per fold (on that fold's training rows) and shared by every family and
-    grid point; the prepared fold tables are cached while they are used."""
+    grid point; the prepared fold tables are cached while they are used.
+    Logistic regressions of all folds and penalties are fitted together."""
     grids = {f: list((grids or {}).get(f) or GRIDS[f]) for f in families}
     aucs = {f: {params_json(p): [] for p in grids[f]} for f in families}
-    for fold in range(k):
+    preps = [preprocessing(features).fit(folded.where(F.col("fold") != fold)) for fold in range(k)]
+    if "logistic_regression" in families:
+        aucs["logistic_regression"] = _logistic_aucs(folded, features, preps, grids["logistic_regression"])
+    others = [f for f in families if f != "logistic_regression"]
+    for fold, prep in enumerate(preps if others else []):
         train = folded.where(F.col("fold") != fold)
         test = folded.where(F.col("fold") == fold)
-        prep = preprocessing(features).fit(train)
         train_x = prep.transform(train).select("_x", LABEL).persist()
         test_x = prep.transform(test).select("_x", LABEL).persist()
         n = train_x.count()
         try:
-            for family in families:
+            for family in others:
                 if family == "xgboost":
                     by_depth: dict = {}
                     for p in grids[family]:
@@ -201,6 +206,15 @@ def grid_search_all(families: Sequence[str], folded: DataFrame, features: Sequen
     return results
 
 
+def _logistic_aucs(folded: DataFrame, features: Sequence[str], preps: Sequence[PipelineModel], grid: Sequence[dict]) -> dict[str, list]:
+    """Held-out AUC per fold for every penalty."""
+    scalings = [Scaling.of(prep, features) for prep in preps]
+    weights = fit_folds(folded, features, LABEL, scalings, [p["C"] for p in grid])
+    scored = held_out_scores(folded, features, LABEL, scalings, weights)
+    found = {(r["fold"], r["penalty"]): r["roc_auc"] for r in roc_auc(scored, ["fold", "penalty"]).collect()}
+    return {params_json(p): [found.get((fold, i)) for fold in range(len(preps))] for i, p in enumerate(grid)}
+
+
 def grid_search(family: str, folded: DataFrame, features: Sequence[str], grid: Sequence[dict] | None = None,
                 k: int = 3, seed: int = 42) -> SearchResult:
     """Grid search of one family (see :func:`grid_search_all`)."""

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.operators import training as tr
+from riskframe.operators.logistic import Scaling, fit_folds
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +87,26 @@ def test_grid_search_and_leaderboard_mechanics(planted):
         tr.leaderboard(["not_a_model"], planted, FEATURES)
 
 
+def test_logistic_folds_reach_the_optimum_of_single_fits(planted):
+    folded = tr.with_folds(planted, ["TransactionId"], k=3).withColumn("x4", F.lit(5.0)).cache()
+    features, penalties = [*FEATURES, "x4"], [0.01, 1.0, 10.0]  # x4 is constant
+    preps = [tr.preprocessing(features).fit(folded.where(F.col("fold") != fold)) for fold in range(3)]
+    scalings = [Scaling.of(prep, features) for prep in preps]
+    weights = fit_folds(folded, features, tr.LABEL, scalings, penalties)
+    for fold, prep in enumerate(preps):
+        train = prep.transform(folded.where(F.col("fold") != fold)).select(*features, tr.LABEL).toPandas()
+        x, y = np.column_stack([train[features], np.ones(len(train))]), train[tr.LABEL].to_numpy()
+        for w, c in zip(weights[fold], penalties):
+            gradient = np.append(w[:-1], 0) + c * x.T @ (1 / (1 + np.exp(-x @ w)) - y)
+            assert np.abs(gradient).max() < 1e-6
+    result = tr.grid_search("logistic_regression", folded, features, grid=[{"C": c} for c in penalties], k=3)
+    single = []
+    for fold in range(3):
+        model = tr.fit("logistic_regression", {"C": 1.0}, folded.where(F.col("fold") != fold), features)
+        single.append(tr.exact_auc(tr.probability(model.transform(folded.where(F.col("fold") == fold))), "probability"))
+    assert result.rows[1][1] == pytest.approx(np.mean(single), abs=1e-3)
+
+
 def test_saved_model_scores_requests_as_before_saving(spark, planted, tmp_path):
     rows = planted.select(F.col("x1").alias("total_transaction_amount"), F.col("x2").alias("std_transaction_amount"),
                           F.col("x3").alias("Amount"), F.lit(None).cast("double").alias("Value"), tr.LABEL)
