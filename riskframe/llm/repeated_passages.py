@@ -22,7 +22,7 @@ from riskframe.llm.components import connected_components
 from riskframe.llm.near_duplicates import BLOCK_SHINGLES, BLOCK_TEXTS, link_labels
 from riskframe.llm.text import NOT_SPACE, mix, shingle_hashes, slices, word_hashes, word_limits
 from riskframe.llm.word_runs import repeated_windows
-from riskframe.session import ensure_checkpoint_dir
+from riskframe.session import ensure_checkpoint_dir, stored
 
 BAND_ROWS = 3
 NOT_BREAK = np.ones(256, bool)
@@ -137,11 +137,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, pe
         _describe(words), f"id {kind}, text_key bigint, line int, first_word int, n_words int, n_shingles int, name bigint")
     # The smallest n for which sets of n and n + 1 shingles can be linked; smaller ones are only if they are equal.
     least = -(-percent // (100 - percent)) if percent < 100 else 2 ** 31 - 1
-    holders = lines.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("n_shingles").alias("n_shingles")).checkpoint()
+    holders = stored(lines.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("n_shingles").alias("n_shingles")), "lines")
 
     keys = texts.select("text").mapInArrow(_bands(words, least, bands_for(percent / 100, recall)), "key bigint, name bigint")
-    shared = keys.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last")).filter("first < last")
-    meetings = keys.join(shared, "key").filter("name <> first").select(F.col("first").alias("a"), F.col("name").alias("b"))
+    least_name = F.min("name").over(Window.partitionBy("key"))
+    meetings = keys.select(least_name.alias("a"), F.col("name").alias("b")).filter("a <> b")
     clusters = connected_components(meetings.distinct())
     members = holders.join(clusters, F.col("name") == F.col("node")).select("name", "low", "n_shingles", "component").checkpoint()
     blocks = members.groupBy("component").agg(F.greatest(
