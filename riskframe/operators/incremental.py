@@ -43,7 +43,7 @@ def batch_partials(tx: DataFrame, key: str = "CustomerId", amount: str = "Amount
     x = nan_to_null(F.col(amount))
     return tx.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"), F.count(x).alias("n"),
-        F.sum(money(F.col(amount))).cast(MONEY_TYPE).alias("total"),
+        F.coalesce(F.sum(money(F.col(amount))), F.lit(0)).cast(MONEY_TYPE).alias("total"),
         F.avg(x).alias("mean"), (F.var_pop(x) * F.count(x)).alias("m2"),
         F.max(batch_col).alias("last_batch_id")).withColumnRenamed(key, "CustomerId")
 
