@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal, getcontext
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +57,19 @@ def _sqdist(cols: Sequence[str], centre: Sequence[float]) -> Column:
     return total
 
 
+def squared_distances(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Squared Euclidean distance to every centre, as an array."""
+    return F.array(*[_sqdist(cols, c) for c in centres])
+
+
 def nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """0-based id of the nearest centre (squared Euclidean), ties to the lowest id."""
-    d = F.array(*[_sqdist(cols, c) for c in centres])
+    d = squared_distances(cols, centres)
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
 def min_sqdist(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    return F.array_min(F.array(*[_sqdist(cols, c) for c in centres]))
+    return F.array_min(squared_distances(cols, centres))
 
 
 class DeterministicKMeans:
@@ -130,3 +137,49 @@ class DeterministicKMeans:
             if new == centres:
                 return KMeansResult(centres, it)
             centres = new
+
+
+def _partial_sums(centres: dict[int, list[list[float]]], width: int):
+    """Per batch of rows (coordinates, then the same as scaled whole numbers): size and exact sums of every cluster of every k."""
+    def run(batches):
+        for batch in batches:
+            values = [c.to_numpy() for c in batch.columns]
+            out = []
+            for k, places in centres.items():
+                apart = [sum((x - v) * (x - v) for x, v in zip(values[:width], place, strict=True)) for place in places]
+                nearest_place = np.argmin(apart, axis=0)
+                for c in range(k):
+                    own = nearest_place == c
+                    out.append([k, c, int(own.sum()), *[int(v[own].sum()) for v in values[width:]]])
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in zip(*out, strict=True)], ["k", "c", "n", *[f"s{i}" for i in range(width)]])
+    return run
+
+
+def fit_counts(pts: DataFrame, key: str, cols: Sequence[str], counts: Sequence[int], seed: int = 42) -> dict[int, list[list[float]]]:
+    """The centres that :class:`DeterministicKMeans` finds for each k of `counts`, with one scan per step for all of them.
+
+    First centres are drawn one after another, so those of a smaller k are the
+    first ones of the largest. A fit that loses a cluster is finished by itself.
+    """
+    model = DeterministicKMeans(max(counts), seed)
+    first = model._init(pts, key, cols)
+    unit = 10 ** model.scale
+    numbers = pts.select(*[F.col(c).cast("double").alias(c) for c in cols], *[(F.col(c) * unit).cast("bigint").alias(f"{c}_n") for c in cols])
+    sums = [f"s{i}" for i in range(len(cols))]
+    current, found, seen = {k: first[:k] for k in counts}, {}, set()
+    while current:
+        parts = numbers.mapInArrow(_partial_sums(current, len(cols)), ", ".join(f"{c} bigint" for c in ["k", "c", "n", *sums]))
+        rows = parts.groupBy("k", "c").agg(*[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ["n", *sums]]).where("n > 0").collect()
+        means = {(r["k"], r["c"]): [float(r[c].scaleb(-model.scale) / r["n"]) for c in sums] for r in rows}
+        for k, centres in list(current.items()):
+            new = [means.get((k, c)) for c in range(k)]
+            state = (k, str(new))
+            if new == centres:
+                found[k] = current.pop(k)
+            elif None in new or state in seen:
+                current.pop(k)
+                found[k] = DeterministicKMeans(k, seed).fit(pts, key, cols).centres
+            else:
+                current[k] = new
+            seen.add(state)
+    return found

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import customer as cust
 from riskframe.operators.profile import describe_columns
+from riskframe.operators.silence import return_curve
 from riskframe.sources.tables import read_transactions
 
 
@@ -51,3 +52,13 @@ def merge_target(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = counts.select("CustomerId", (F.col("n") == 1).cast("int").alias("is_high_risk"))
     keyed = tx.select("TransactionId", "ingested_at", "CustomerId")
     return cust.merge_target(keyed, labels, counts=counts)
+
+
+#: Earlier dates are placeholders that the source writes for an unknown time.
+FIRST_DAY = "2025-10-01"
+
+
+def return_after_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely customers are to come back after so many days of silence."""
+    timed = cust.with_event_time(read_transactions(spark, data_dir))
+    return return_curve(timed.select("CustomerId", F.to_date("event_time").alias("day")), first_day=FIRST_DAY)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators.categories import apply_dictionary, category_dictionary
 from riskframe.operators.drift import population_stability as psi
 from riskframe.operators.features import feature_table
 from riskframe.operators.preprocess import (MedianImputer, ModeImputer, OneHot, PopulationScaler,
@@ -24,6 +25,17 @@ KEYS = ["TransactionId", "ingested_at"]
 SERVING_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+TEXT_CATEGORIES = ["CurrencyCode", "CountryCode", "ProviderId", "ProductCategory", "ChannelId"]
+
+
+def harmonize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with one spelling per category; the dictionary of stored values is
+    written as a side table."""
+    tx = read_transactions(spark, data_dir)
+    dictionary = stored(category_dictionary(tx, TEXT_CATEGORIES), "harmonize_categories/dictionary", data_dir)
+    return apply_dictionary(tx, dictionary, TEXT_CATEGORIES)
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and Value with missing values filled by their fitted medians."""
     tx = read_transactions(spark, data_dir)

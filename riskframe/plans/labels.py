@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import money
 from riskframe.operators import customer as cust
+from riskframe.operators.cluster_study import cluster_fits, fit_summary
 from riskframe.operators.features import feature_table
 from riskframe.operators.labels import ProxyLabel, proxy_label
 from riskframe.session import ensure_checkpoint_dir, stored, work_dir
@@ -88,6 +89,17 @@ def proxy_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled
 
 
+def cluster_count_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cluster and silhouette for two to eight clusters, to see how
+    well three fit; written with a summary per number of clusters."""
+    ensure_checkpoint_dir(spark)
+    path = work_dir(spark, "cluster_count_study", source=data_dir)
+    cluster_fits(cust.rfm(read_transactions(spark, data_dir)), range(2, 9)).write.mode("overwrite").parquet(path + "/customers")
+    found = spark.read.parquet(path + "/customers")
+    fit_summary(found).write.mode("overwrite").parquet(path + "/summary")
+    return found
+
+
 BACKTEST_CUTOFF = "2026-01-01 00:00:00"
 
 
