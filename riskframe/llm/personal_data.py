@@ -12,11 +12,13 @@ added; how much they look like the context's seeds weighs in their score.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.session import ensure_checkpoint_dir
 
@@ -176,10 +178,21 @@ def trusted_contexts(tokens: DataFrame, rounds: int, confidence: float, support:
     return trusted.join(seeds.drop("seeds"), ["context", "as_kind"])
 
 
-def without_overlaps(spans: Column) -> Column:
-    """Of spans (score, length, start, end, kind) the best ones, then the longest, that overlap no better one."""
-    return F.aggregate(F.reverse(F.array_sort(spans)), F.filter(spans, lambda s: F.lit(False)), lambda kept, s: F.when(
-        F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(s))))
+def best_spans(spans: list[dict]) -> list[dict]:
+    """Of spans (score, length, start, end, kind) the best ones, then the longest, that overlap no better one; by start."""
+    starts, kept = [], []
+    for span in sorted(spans, key=lambda s: (s["score"], s["length"], s["start"], s["end"], s["kind"]), reverse=True):
+        place = bisect_left(starts, span["end"])
+        if not place or kept[place - 1]["end"] <= span["start"]:
+            starts.insert(place, span["start"])
+            kept.insert(place, {name: span[name] for name in ("kind", "start", "end")})
+    return kept
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))
+def without_overlaps(spans: pa.Array) -> pa.Array:
+    kept = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    return pa.array([best_spans(s.as_py() or []) for s in spans], kept)
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5, least_score: float = 0.5, id_column: str = "doc_id",
@@ -207,8 +220,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8
              .groupBy("text_key", "start", "end", "as_kind").agg(F.sum("score").alias("score"))
              .groupBy("text_key").agg(F.collect_list(F.struct("score", (F.col("end") - F.col("start")).alias("length"), "start", "end",
                                                               F.col("as_kind").alias("kind"))).alias("added"))
-             .select("text_key", F.transform(without_overlaps(F.col("added")), lambda s: F.struct(
-                 s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("added")))
+             .select("text_key", without_overlaps("added").alias("added")))
     order = lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("place"), s["start"].alias("start"),
                                s["end"].alias("end"), s["kind"].alias("kind"))
     spans = F.transform(F.array_sort(F.transform(F.concat("base", "added"), order)),
@@ -217,12 +229,23 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8
         F.col("id").alias(id_column), "text_key", "base", F.when(F.col("added").isNull(), F.col("base")).otherwise(spans).alias("spans"))
 
 
+def redacted(text: str, spans: list[dict]) -> str:
+    """The text with every span replaced by its kind in angle brackets, in one pass."""
+    out, at = [], 0
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+        if start >= at:
+            out += [text[at:start], "<", kind, ">"]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+@F.arrow_udf(T.StringType())
+def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([redacted(t.as_py(), s.as_py()) if t.is_valid and s.is_valid else None for t, s in zip(texts, spans, strict=True)], pa.string())
+
+
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; where spans overlap, the first one names them."""
-    steps = F.aggregate(
-        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda seen, s: F.when(s["start"] < seen["at"], F.struct(F.greatest(seen["at"], s["end"]).alias("at"), seen["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(seen["out"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]),
-                                                    F.lit("<"), s["kind"], F.lit(">")).alias("out"))))
-    return F.concat(steps["out"], F.substring(text, steps["at"] + 1, F.length(text)))
+    """The text with every span replaced by its kind in angle brackets; where spans overlap, the first one names them.
+
+    Null if the text or the spans are null."""
+    return _redact(text, spans)

@@ -76,7 +76,8 @@ class QualityModel:
     weights: np.ndarray
     slope: float
     offset: float
-    worths: np.ndarray  # of the good documents it was fitted on, sorted
+    good: np.ndarray  # worths of the good documents it was fitted on
+    bad: np.ndarray
 
     def score(self, figures: Column) -> Column:
         """Chance that the document is good."""
@@ -86,8 +87,15 @@ class QualityModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
     def threshold(self, lost: float) -> float:
-        """The score that a share `lost` of the good documents falls below (a quantile of their scores)."""
-        worth = float(np.quantile(self.worths, lost)) if len(self.worths) else 0.0
+        """The score that a share `lost` of the good documents falls below (a quantile of their scores).
+
+        If nearly all bad documents lie further down, it is the middle of the gap
+        between the two, so that unseen good documents stay when few are labelled.
+        0, which loses nothing, if the model saw only one class."""
+        if not len(self.good) or not len(self.bad):
+            return 0.0
+        worth = float(np.quantile(self.good, lost, method="lower"))
+        worth = min(worth, (worth + float(np.quantile(self.bad, 1 - lost, method="higher"))) / 2)
         return float(1 / (1 + np.exp(-np.clip(self.slope * worth + self.offset, -500, 500))))
 
 
@@ -105,7 +113,7 @@ def fit_quality(labelled: DataFrame, most_rows: int = 20_000, opponents: int = 1
     centre = x.mean(0) if len(x) else np.zeros(N_FIGURES)
     if not len(good) or not len(bad):
         share = (len(good) + 1) / (len(x) + 2)
-        return QualityModel(centre, np.zeros(N_FIGURES), 1.0, float(np.log(share / (1 - share))), np.zeros(0))
+        return QualityModel(centre, np.zeros(N_FIGURES), 1.0, float(np.log(share / (1 - share))), np.zeros(0), np.zeros(0))
     rare, common = (bad, good) if len(bad) <= len(good) else (good, bad)
     pick = np.random.default_rng(0).integers(0, len(common), len(rare) * opponents)
     differences = common[pick] - np.repeat(rare, opponents, 0)
@@ -114,4 +122,4 @@ def fit_quality(labelled: DataFrame, most_rows: int = 20_000, opponents: int = 1
     worth = (x - centre) @ weights
     scale = max(worth.std(), 1e-9)
     slope, offset = fit_logistic(np.stack([worth / scale, np.ones(len(worth))], 1), y, penalty=0.01)
-    return QualityModel(centre, weights, float(slope / scale), float(offset), np.sort((good - centre) @ weights))
+    return QualityModel(centre, weights, float(slope / scale), float(offset), (good - centre) @ weights, (bad - centre) @ weights)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm.personal_data import find_personal_data, fixed_forms, luhn, redact
+from riskframe.llm.personal_data import best_spans, find_personal_data, fixed_forms, luhn, redact, redacted
 
 
 def expected(text):
@@ -61,3 +62,19 @@ def test_context_finds_other_formats_and_several_tokens(spark):
     found = {r.doc_id: [(s.kind, dict(odd)[r.doc_id][s.start:s.end]) for s in r.spans] if r.doc_id < 200 else r.spans
              for r in find_personal_data(frame).filter("doc_id >= 100").collect()}
     assert found == {100: [("phone", others[0])], 101: [("phone", others[1])], 102: [("phone", others[2])], 103: [("email", others[3])], 200: []}
+
+
+def test_redaction_of_many_spans_takes_one_pass():
+    """A made-up log of 32,000 addresses."""
+    text = "10.0.0.1 " * 32_000
+    spans = [{"kind": "ip", "start": i * 9, "end": i * 9 + 8} for i in range(32_000)]
+    began = time.perf_counter()
+    assert redacted(text, spans) == "<ip> " * 32_000
+    scored = [{**s, "score": 1.0, "length": 8} for s in spans]
+    assert best_spans([*scored, *({**s, "end": s["end"] + 5, "score": 0.5} for s in scored)]) == spans
+    assert time.perf_counter() - began < 5
+
+
+def test_overlapping_spans():
+    spans = [{"kind": k, "start": a, "end": b} for k, a, b in [("ip", 2, 5), ("phone", 4, 8), ("card", 7, 9), ("email", 9, 10)]]
+    assert redacted("ab345678xyz", spans) == "ab<ip><email>z" and redacted("", []) == ""
