@@ -28,6 +28,12 @@ def test_salted_enrichment_equals_plain_join(spark, small_dir):
     assert _sorted_rows(salted) == _sorted_rows(plain)
 
 
+def test_transactions_are_not_sorted_for_the_join(spark, small_dir):
+    """Sorting holds a task's transactions in memory; hashing the customers does not."""
+    plan = cust.enrich_transactions(read_transactions(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_salted_label_join_keeps_nulls_and_unknowns(spark):
     rows = [(i, 1 if i < 60 else (2 if i < 70 else None)) for i in range(80)] + [(100, 3)]
     tx = spark.createDataFrame(rows, "TransactionId long, CustomerId long")
