@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from riskframe.operators import customer as cust
 from riskframe.operators.labels import RFM_COLUMNS, proxy_label
-from riskframe.plans.labels import proxy_label_backtest, proxy_target
+from riskframe.operators.features import feature_table
+from riskframe.plans.labels import proxy_label_backtest, proxy_label_build, proxy_target
+from riskframe.session import work_dir
 from riskframe.sources.tables import read_transactions
 
 FIXTURE = [
@@ -89,3 +95,18 @@ def test_proxy_label_reaches_every_transaction(spark, tmp_path):
     assert len(rows) == 21 and all(r.is_high_risk is None for r in rows if r.CustomerId in (None, 77))
     by_kind = {c % 3: {r.is_high_risk for r in rows if r.CustomerId == c} for c in range(3)}
     assert by_kind[0] == {1} and by_kind[2] == {0}
+
+
+def test_labelled_features_are_stored_once(spark, tmp_path):
+    """Label and aggregates equal those found apart, and no second table as long as the feed is kept."""
+    feed = _made_up_feed(spark, [(1, "2026-01-09 08:00:00", 2.5), (None, "2026-02-01", 1.0)])
+    feed.withColumn("ingested_at", F.lit("2026-01-01").cast("timestamp")).write.parquet(str(tmp_path / "transactions.parquet"))
+    tx = read_transactions(spark, str(tmp_path))
+    built = proxy_label_build(spark, str(tmp_path))
+    labels = proxy_label(cust.rfm(feature_table(tx))).customers
+    expected = cust.merge_target(feature_table(tx), labels)
+    assert built.columns == expected.columns
+    assert sorted(map(str, built.collect())) == sorted(map(str, expected.collect()))
+    base = Path(work_dir(spark, "proxy_label_build").removeprefix("file:"))
+    tables = {f.parent for f in base.rglob(f"{hashlib.sha1(str(tmp_path).encode()).hexdigest()[:12]}/**/*.parquet")}
+    assert [spark.read.parquet(str(t)).count() for t in tables].count(tx.count()) == 1
