@@ -27,8 +27,7 @@ LOST_GOOD_DOCUMENTS = 0.001
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the labelled ones, takes for bad."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    model = fit_quality(labelled.select(F.col("doc_id").alias("id"), figures_of(F.col("text")).alias("figures"), "label"))
+    model = fit_quality(docs.select("doc_id", figures_of(F.col("text")).alias("figures")).join(labels, "doc_id"))
     return docs.filter(model.score(figures_of(F.col("text"))) >= model.threshold(LOST_GOOD_DOCUMENTS))
 
 

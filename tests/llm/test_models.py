@@ -12,7 +12,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
-from riskframe.llm import language_model
+from riskframe.llm import language_model, quality
 from riskframe.llm.jobs import piece_model, scored_quality
 from riskframe.llm.language_model import Lattice, score_texts
 from riskframe.llm.licences import NOTICES, find_licences
@@ -34,6 +34,25 @@ def test_quality_of_odd_texts_and_one_class(spark):
     assert {r[0] for r in docs.select(model.score(figures_of(F.col("text")))).collect()} == {0.75}
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    """Made-up figures: the threshold is a quantile of all good documents, and several blocks find about the same weights as one."""
+    rng = np.random.default_rng(3)
+    label = (np.arange(24_000) % 40 > 0).astype(int)
+    x = rng.random((len(label), quality.N_FIGURES)).round(6)
+    x[:, 0] += label * 0.5
+    table = pa.table({"figures": pa.array(list(x), pa.list_(pa.float64())), "label": pa.array(label)})
+    frame = spark.createDataFrame(table).checkpoint()
+    for size in (50_000, 1_000):
+        monkeypatch.setattr(quality, "BLOCK_ROWS", size)
+        model = fit_quality(frame)
+        assert model.fitted_on.agg(F.sum("n")).first()[0] == len(label)
+        worth = x @ model.weights + model.offset
+        good, bad = np.quantile(worth[label == 1], 0.01, method="lower"), np.quantile(worth[label == 0], 0.99, method="higher")
+        assert math.isclose(model.threshold(0.01), 1 / (1 + math.exp(-min(good, (good + bad) / 2))), rel_tol=1e-9)
+        assert abs(model.weights[1:]).max() < 0.2 * model.weights[0]
+        assert math.isclose((1 / (1 + np.exp(-worth))).mean(), label.mean(), rel_tol=1e-3)
+
+
 def test_lattice_sums_all_segmentations():
     counts = np.random.default_rng(0).integers(0, 50, 32_000).astype(float)
     lattice = Lattice(open(piece_model(), "rb").read(), counts)
