@@ -99,7 +99,11 @@ def _pairs(n_rare: int, n_common: int, opponents: int) -> tuple[np.ndarray, np.n
 
 
 def _differences(x: np.ndarray, y: np.ndarray, n: np.ndarray, opponents: int) -> tuple[np.ndarray, np.ndarray]:
-    """Figures of the good less those of the bad document of each pair in a block, and how often the pair occurs."""
+    """Figures of the good less those of the bad document of each pair in a block, and how often the pair occurs.
+
+    Rows that occur n times stand for n documents; only in blocks with very many copies does one stand for several."""
+    places = np.ceil(n * min(1, 2 * BLOCK_ROWS / n.sum())).astype(int)
+    x, y, n = (np.repeat(a, places, axis=0) for a in (x, y, n / places))
     good, bad = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
     if len(bad) <= len(good):
         b, g = _pairs(len(bad), len(good), opponents)
