@@ -45,6 +45,21 @@ def test_smaller_forest_is_a_larger_one_cut_back(rows):
     assert max(t.depth.max() for t in large.trees) > 4
 
 
+@pytest.mark.parametrize("levels", [0, 1, 5, 6, 8])  # up to 64 leaves are found by bits, more by walking
+def test_rows_reach_the_leaf_that_their_bins_lead_to(levels):
+    rng = np.random.default_rng(levels)
+    tree, nodes = tt.Tree(), np.zeros(1, np.int32)
+    for _ in range(levels):
+        nodes = tree.split(nodes, rng.integers(0, 4, len(nodes)), rng.integers(0, 37, len(nodes)).astype(float), rng.random((len(nodes), 2)))
+        nodes = nodes[: max(1, len(nodes) - 1)]  # an uneven tree
+    x = rng.integers(0, 38, (4, 500)).astype(np.uint8)
+    for found, row in zip(tree.reach(x), x.T):
+        at = 0
+        while tree.child[at] != at:
+            at = tree.child[at] + int(row[tree.feature[at]] > tree.cut[at])
+        assert found == at
+
+
 @pytest.mark.parametrize("family", ["random_forest", "xgboost"])
 def test_saved_trees_score_as_before(rows, tmp_path, family):
     model = tr.fit(family, {"n_estimators": 3, "max_depth": 3}, rows, ["a", "b"])
